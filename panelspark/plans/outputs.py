@@ -38,3 +38,15 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so a failed run leaves older ones intact."""
     return f"{output_dir(spark, name)}/run-{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Checkpoint and store folder of a stateful job over one input folder.
+
+    Keyed by the input path, so state built from one landing folder is never
+    resumed against another.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_dir(spark, name)}/src-{tag}"
