@@ -7,6 +7,7 @@ one Catalyst plan and Spark reuses common exchanges inside it.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,12 @@ from panelspark.operators import catalog as cat
 from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
 from panelspark.operators import view as vw
-from panelspark.plans.outputs import shared_dir
+from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
+# Bumped whenever the stored stages change meaning, so older stores are not reused.
+STAGE_VERSION = "stages-1"
+
 # Inclusive period range of the configured fetch (2000 to the last completed year).
 PERIOD_RANGE = (2000, 2026)
 
@@ -32,9 +36,40 @@ class Panel:
 
     # Ingest -------------------------------------------------------------
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Digest of the input files (path, size, modification time) and the build version.
+
+        A stored stage is reused only while every input file is unchanged.
+        """
+        meta = None
+        for name in ("country_pages", "indicator_pages", "metric_config", "entity_labels"):
+            m = self.tables.read(name).select(
+                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+            )
+            meta = m if meta is None else meta.unionByName(m)
+        files = sorted(repr(tuple(r)) for r in meta.distinct().collect())
+        return hashlib.sha1("\n".join([STAGE_VERSION, *files]).encode("utf-8")).hexdigest()[:16]
+
+    def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        """A stage written once as Parquet under the shared folder and read back.
+
+        Later jobs over the same unchanged inputs read the stored table instead
+        of re-parsing the landed pages; writing it also cuts the lineage.
+        """
+        path = f"{state_dir(self.spark, 'stages', self.tables.root)}/{self.fingerprint}/{name}"
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS")
+        except Exception:
+            w = build().write.mode("overwrite")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.entity_catalog(self.tables.country_pages)
+        return self.stored("entity_catalog", lambda: cat.entity_catalog(self.tables.country_pages))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -50,19 +85,24 @@ class Panel:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return obs.valid_rows(self.enriched)
+        """Typed, complete, catalog-matched rows, stored once per input state."""
+        cols = [*obs.KEY, *obs.ORDER, *obs.PAYLOAD]
+        return self.stored(
+            "valid_rows", lambda: obs.valid_rows(self.enriched).select(*cols), ["metric_id"]
+        ).select(*cols)
 
     # Clean and featured panels -------------------------------------------
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The clean panel, checkpointed once to the shared folder.
+        """The clean panel, stored once per input state, partitioned by metric.
 
         Every later stage (derived metric, presence tests, attributes, view)
-        reads the checkpoint instead of re-parsing the landed pages.
+        reads it, and metric filters prune its partitions.
         """
-        shared_dir(self.spark)
-        return obs.clean_panel(self.valid, self.tables.entity_labels).checkpoint(eager=True)
+        return self.stored(
+            "clean_panel", lambda: obs.clean_panel(self.valid, self.tables.entity_labels), ["metric_id"]
+        ).select(*obs.CLEAN_COLUMNS)
 
     @cached_property
     def latest_clean(self) -> DataFrame:
