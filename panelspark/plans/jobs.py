@@ -51,13 +51,13 @@ def entity_catalog(spark: SparkSession, root: str) -> DataFrame:
 def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Catalog records that are not an entity's current row, written to a quarantine table."""
     rejects = cat.catalog_rejects(Tables(spark, root).country_pages)
-    return materialize(rejects, output_dir(spark, "catalog_rejects"))
+    return materialize(rejects, output_dir(spark, "catalog_rejects", root))
 
 
 def raw_panel(spark: SparkSession, root: str) -> DataFrame:
     """Raw catalog-matched observations; also replaces the raw CSV snapshot."""
-    raw = materialize(Panel(spark, root).raw, output_dir(spark, "raw_panel"))
-    write_csv(raw, output_dir(spark, "raw_snapshot_csv"))
+    raw = materialize(Panel(spark, root).raw, output_dir(spark, "raw_panel", root))
+    write_csv(raw, output_dir(spark, "raw_snapshot_csv", root))
     return raw
 
 
@@ -70,7 +70,7 @@ def latest_fetch_panel(spark: SparkSession, root: str) -> DataFrame:
     """Last valid observation per key, merged into the stored panel without deletes."""
     from panelspark.plans.merge import upsert_latest
 
-    return upsert_latest(Panel(spark, root).latest_clean, output_dir(spark, "latest_fetch_panel"))
+    return upsert_latest(Panel(spark, root).latest_clean, output_dir(spark, "latest_fetch_panel", root))
 
 
 def featured_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -88,13 +88,13 @@ def rejected_observations(spark: SparkSession, root: str) -> DataFrame:
     """Observation records that never reach the clean panel, in a quarantine table."""
     p = Panel(spark, root)
     rejected = obs.rejected_observations(p.records, p.catalog)
-    return materialize(rejected, output_dir(spark, "rejected_observations"))
+    return materialize(rejected, output_dir(spark, "rejected_observations", root))
 
 
 def bad_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed pages of both landing tables that yield no records, in a quarantine table."""
     t = Tables(spark, root)
-    return materialize(_bad_pages(t.country_pages, t.indicator_pages), output_dir(spark, "bad_pages"))
+    return materialize(_bad_pages(t.country_pages, t.indicator_pages), output_dir(spark, "bad_pages", root))
 
 
 def fetch_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def catalog_history(spark: SparkSession, root: str) -> DataFrame:
     from panelspark.plans.merge import merge_history
 
     history = cat.catalog_history(Tables(spark, root).country_pages)
-    return merge_history(history, output_dir(spark, "catalog_history"))
+    return merge_history(history, output_dir(spark, "catalog_history", root))
 
 
 # Reports -------------------------------------------------------------------
@@ -140,13 +140,13 @@ def _latest_top(p: Panel, metric: str) -> DataFrame:
 def top_population_latest(spark: SparkSession, root: str) -> DataFrame:
     """The ten most populous entities in the featured panel's latest period."""
     report = _latest_top(Panel(spark, root), feat.POPULATION)
-    return materialize(report, output_dir(spark, "report_top_population"))
+    return materialize(report, output_dir(spark, "report_top_population", root))
 
 
 def top_per_capita_latest(spark: SparkSession, root: str) -> DataFrame:
     """The ten entities with the highest output per head in the latest period."""
     report = _latest_top(Panel(spark, root), feat.PER_CAPITA)
-    return materialize(report, output_dir(spark, "report_top_per_capita"))
+    return materialize(report, output_dir(spark, "report_top_per_capita", root))
 
 
 def _population_growth(p: Panel) -> DataFrame:
@@ -171,10 +171,10 @@ def _growth_extremes(p: Panel) -> DataFrame:
 
 def growth_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Top and bottom ten by population growth; writes both report tables."""
-    table = materialize(_growth_extremes(Panel(spark, root)), output_dir(spark, "report_growth_extremes"))
+    table = materialize(_growth_extremes(Panel(spark, root)), output_dir(spark, "report_growth_extremes", root))
     for side in ("top", "bottom"):
         table.where(F.col("side") == side).write.mode("overwrite").parquet(
-            output_dir(spark, f"report_growth_{side}")
+            output_dir(spark, f"report_growth_{side}", root)
         )
     return table
 
@@ -229,8 +229,8 @@ def log_scale_ok(spark: SparkSession, root: str) -> DataFrame:
 def export_selection(spark: SparkSession, root: str) -> DataFrame:
     """Selected rows, unscaled; written as a UTF-8 CSV file with header."""
     p = Panel(spark, root)
-    rows = materialize(vw.export_rows(p.view, p.default_selection()), output_dir(spark, "export_rows"))
-    write_csv(rows.coalesce(1), output_dir(spark, "export_selection_csv"))
+    rows = materialize(vw.export_rows(p.view, p.default_selection()), output_dir(spark, "export_rows", root))
+    write_csv(rows.coalesce(1), output_dir(spark, "export_selection_csv", root))
     return rows
 
 
@@ -461,7 +461,7 @@ def star_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     from panelspark.plans.merge import merge_star
 
-    entities, metrics, facts = merge_star(Panel(spark, root).featured_full, output_dir(spark, "star_incremental"))
+    entities, metrics, facts = merge_star(Panel(spark, root).featured_full, output_dir(spark, "star_incremental", root))
     return st.star_denormalized(entities, metrics, facts)
 
 
@@ -469,7 +469,7 @@ def featured_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Featured snapshot written as CSV and read back with an explicit schema."""
     from panelspark.plans.schemas import FEATURED_SCHEMA
 
-    path = output_dir(spark, "featured_snapshot_csv")
+    path = output_dir(spark, "featured_snapshot_csv", root)
     write_csv(Panel(spark, root).featured, path)
     return read_csv(spark, path, FEATURED_SCHEMA)
 
@@ -478,4 +478,4 @@ def refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole refresh; returns the featured panel as published."""
     from panelspark.plans.refresh import run_refresh
 
-    return run_refresh(spark, root, output_dir(spark, "refresh"))
+    return run_refresh(spark, root, output_dir(spark, "refresh", root))

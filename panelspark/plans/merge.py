@@ -61,7 +61,7 @@ def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
             .select(*obs.KEY, "_b.*")
             .select(*latest.columns)
         )
-    return commit_version(merged, base, ["metric_id"])
+    return commit_version(merged, base, ["metric_id"]).select(*latest.columns)
 
 
 def merge_history(history: DataFrame, base: str) -> DataFrame:

@@ -30,9 +30,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Stable output folder of one job (rewritten in place by each run)."""
-    return f"{shared_dir(spark)}/panelspark/{name}"
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable output folder of one job, keyed by its input folder when given.
+
+    Rewritten in place by each run over the same input; outputs of different
+    inputs never share a folder.
+    """
+    base = f"{shared_dir(spark)}/panelspark/{name}"
+    if source is None:
+        return base
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/src-{tag}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -46,7 +56,4 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
     Keyed by the input path, so state built from one landing folder is never
     resumed against another.
     """
-    import hashlib
-
-    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_dir(spark, name)}/src-{tag}"
+    return output_dir(spark, name, source)
