@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode-aware (tabs, no-break spaces, ...).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White-space characters removed around parsed texts: ASCII white space, the
+# information separators, NEL, no-break space and the Unicode space separators.
+_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A period: a decimal number whose fractional digits are all zero ('2020', '2020.0').
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 # A value: a decimal number with optional sign, fraction and exponent.
@@ -20,7 +25,7 @@ _MAX_DOUBLE = 1.7976931348623157e308
 
 def strip_ws(text: Column) -> Column:
     """Remove white space around a text; plain ``trim`` only removes spaces."""
-    return F.regexp_replace(text, _EDGE_WS, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def parse_period(text: Column) -> Column:
