@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import parse_period, parse_value
-from panelspark.sources.pages import field, number_text, page_records
+from panelspark.sources.pages import field, number_text, record_array
 
 KEY = ["entity_id", "metric_id", "period"]
 ORDER = ["fetched_at", "page_id", "pos"]
@@ -73,19 +73,22 @@ def observation_records(indicator_pages: DataFrame, metric_config: DataFrame) ->
     written or the JSON string's content; nothing is trimmed or parsed.
     """
     pages = fetched_metric_pages(indicator_pages, metric_config)
-    recs = page_records(pages, ["page_id", "fetch_id", "fetched_at"])
-    r = F.col("rec")
-    return recs.select(
-        "page_id",
-        "fetch_id",
-        "fetched_at",
-        "pos",
-        field(r, "$.country.id").alias("entity_id"),
-        field(r, "$.country.value").alias("entity_name"),
-        field(r, "$.indicator.id").alias("metric_id"),
-        field(r, "$.indicator.value").alias("metric_name"),
-        number_text(r, "$.date").alias("period"),
-        number_text(r, "$.value").alias("value"),
+
+    def flatten(r, i):
+        return F.struct(
+            (i + 1).cast("int").alias("pos"),
+            field(r, "$.country.id").alias("entity_id"),
+            field(r, "$.country.value").alias("entity_name"),
+            field(r, "$.indicator.id").alias("metric_id"),
+            field(r, "$.indicator.value").alias("metric_name"),
+            number_text(r, "$.date").alias("period"),
+            number_text(r, "$.value").alias("value"),
+        )
+
+    # Fields are extracted inside the array transform, before the explode, so a
+    # later filter on them reads generator outputs instead of re-extracting.
+    return pages.select(
+        "page_id", "fetch_id", "fetched_at", F.inline(F.transform(record_array(F.col("body")), flatten))
     )
 
 

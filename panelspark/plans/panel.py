@@ -21,7 +21,7 @@ from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
 # Bumped whenever the stored stages change meaning, so older stores are not reused.
-STAGE_VERSION = "stages-2"
+STAGE_VERSION = "stages-3"
 
 # Inclusive period range of the configured fetch (2000 to the last completed year).
 PERIOD_RANGE = (2000, 2026)

@@ -32,6 +32,11 @@ def _records(v: Column) -> Column:
     return F.try_variant_get(v, "$[1]", "array<variant>")
 
 
+def record_array(body: Column) -> Column:
+    """The record array of a page body as ARRAY<VARIANT>; NULL for a malformed page."""
+    return _records(_parsed(body))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed body) and ``reason`` (NULL for a well-formed page)."""
     v = F.col("_v")
