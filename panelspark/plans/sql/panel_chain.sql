@@ -157,4 +157,57 @@ leaders AS (
     FROM view
     WHERE metric_id = 'SP.POP.TOTL' AND period = (SELECT p FROM latest)
     QUALIFY row_number() OVER (PARTITION BY region_label ORDER BY value DESC, entity_id) = 1
+),
+rres AS (
+    SELECT r.*, m.metric_id
+    FROM view_requests r
+    LEFT JOIN (SELECT metric_label, arg_min(metric_id, position) AS metric_id FROM mcat GROUP BY metric_label) m
+      ON r.metric_label = m.metric_label
+),
+req_rows AS (
+    SELECT rr.request_id, rr.entities, v.*,
+           len(rr.entities) = 0 OR coalesce(list_contains(rr.entities, v.entity_label), false) AS in_entities
+    FROM rres rr
+    JOIN view v ON v.metric_id = rr.metric_id AND v.period BETWEEN rr.period_from AND rr.period_to
+     AND coalesce(list_contains(rr.regions, v.region_label), false)
+     AND coalesce(list_contains(rr.tiers, v.tier_label), false)
+),
+tuples AS (
+    SELECT entity_id, entity_label, region, tier, metric_id, metric_name, period, value,
+           0 AS d, fetched_at, page_id, pos FROM clean
+    UNION ALL
+    SELECT entity_id, entity_label, region, tier, metric_id, metric_name, period, value,
+           1, NULL, NULL, NULL FROM derived
+),
+star_e AS (
+    SELECT CAST(row_number() OVER (ORDER BY d, fetched_at, page_id, pos, entity_id) AS BIGINT) AS entity_key,
+           entity_id, CAST(NULL AS VARCHAR) AS iso3, entity_label AS name, region, tier
+    FROM (SELECT *, row_number() OVER (PARTITION BY entity_id, entity_label, region, tier
+                                       ORDER BY d, fetched_at, page_id, pos) AS rn FROM tuples)
+    WHERE rn = 1
+),
+star_m AS (
+    SELECT CAST(row_number() OVER (ORDER BY d, fetched_at, page_id, pos, metric_id) AS BIGINT) AS metric_key,
+           metric_id, metric_name AS name
+    FROM (SELECT *, row_number() OVER (PARTITION BY metric_id, metric_name
+                                       ORDER BY d, fetched_at, page_id, pos) AS rn FROM tuples)
+    WHERE rn = 1
+),
+star_f AS (
+    SELECT e.entity_key, m.metric_key, t.period, t.value
+    FROM tuples t
+    JOIN star_e e ON e.entity_id IS NOT DISTINCT FROM t.entity_id AND e.name IS NOT DISTINCT FROM t.entity_label
+     AND e.region IS NOT DISTINCT FROM t.region AND e.tier IS NOT DISTINCT FROM t.tier
+    JOIN star_m m ON m.metric_id IS NOT DISTINCT FROM t.metric_id AND m.name IS NOT DISTINCT FROM t.metric_name
+),
+pop_sel AS (
+    SELECT * FROM scaled WHERE metric_id = 'SP.POP.TOTL' AND region_label IS NOT NULL AND tier_label IS NOT NULL
+),
+pop_changes AS (
+    SELECT entity_id, entity_label, period, prev_period, (value - prev_value) / prev_value * 100 AS change_pct
+    FROM (SELECT entity_id, entity_label, period, value,
+                 lag(period) OVER (PARTITION BY entity_id ORDER BY period) AS prev_period,
+                 lag(value) OVER (PARTITION BY entity_id ORDER BY period) AS prev_value
+          FROM pop_sel)
+    WHERE prev_period IS NOT NULL AND prev_value <> 0
 )
