@@ -21,7 +21,7 @@ from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
 # Bumped whenever the stored stages change meaning, so older stores are not reused.
-STAGE_VERSION = "stages-3"
+STAGE_VERSION = "stages-4"
 
 # Inclusive period range of the configured fetch (2000 to the last completed year).
 PERIOD_RANGE = (2000, 2026)
@@ -73,7 +73,13 @@ class Panel:
 
     @cached_property
     def records(self) -> DataFrame:
-        return obs.observation_records(self.tables.indicator_pages, self.tables.metric_config)
+        """Every record of every well-formed page, as text; parsed from JSON once per input state."""
+        cols = ["page_id", "fetch_id", "fetched_at", "pos", "entity_id", "entity_name",
+                "metric_id", "metric_name", "period", "value"]
+        return self.stored(
+            "records",
+            lambda: obs.observation_records(self.tables.indicator_pages, self.tables.metric_config),
+        ).select(*cols)
 
     @cached_property
     def enriched(self) -> DataFrame:
