@@ -8,6 +8,7 @@ one Catalyst plan and Spark reuses common exchanges inside it.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,16 @@ STAGE_VERSION = "stages-4"
 PERIOD_RANGE = (2000, 2026)
 
 
+def _code_digest() -> str:
+    """Digest of the library's source, so a stage stored by other code is never reused."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
 class Panel:
     """Operators wired together over the tables of one data folder."""
 
@@ -44,12 +55,16 @@ class Panel:
         """
         meta = None
         for name in ("country_pages", "indicator_pages", "metric_config", "entity_labels"):
-            m = self.tables.read(name).select(
-                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+            # One row per file (listing only; the content column is never read).
+            m = (
+                self.spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true")
+                .load(f"{self.tables.root}/{name}.parquet")
+                .select("path", "length", "modificationTime")
             )
             meta = m if meta is None else meta.unionByName(m)
-        files = sorted(repr(tuple(r)) for r in meta.distinct().collect())
-        return hashlib.sha1("\n".join([STAGE_VERSION, *files]).encode("utf-8")).hexdigest()[:16]
+        files = sorted(repr(tuple(r)) for r in meta.collect())
+        return hashlib.sha1("\n".join([STAGE_VERSION, _code_digest(), *files]).encode("utf-8")).hexdigest()[:16]
 
     def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """A stage written once as Parquet under the shared folder and read back.
