@@ -56,7 +56,9 @@ def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_panel(spark: SparkSession, root: str) -> DataFrame:
     """Raw catalog-matched observations; also replaces the raw CSV snapshot."""
-    raw = materialize(Panel(spark, root).raw, output_dir(spark, "raw_panel", root))
+    p = Panel(spark, root)
+    unique = obs.enrich(p.records, p.catalog).select(*obs.RAW_COLUMNS)
+    raw = materialize(unique, output_dir(spark, "raw_panel", root))
     write_csv(raw, output_dir(spark, "raw_snapshot_csv", root))
     return raw
 

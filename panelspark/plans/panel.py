@@ -88,12 +88,18 @@ class Panel:
 
     @cached_property
     def records(self) -> DataFrame:
-        """Every record of every well-formed page, as text; parsed from JSON once per input state."""
+        """Every record of every well-formed page, as text, re-delivered copies removed.
+
+        Parsed from JSON once per input state; the copies are dropped on the
+        narrow record rows while the stage is stored, so later jobs read
+        unique (page_id, pos) rows without another shuffle.
+        """
         cols = ["page_id", "fetch_id", "fetched_at", "pos", "entity_id", "entity_name",
                 "metric_id", "metric_name", "period", "value"]
         return self.stored(
             "records",
-            lambda: obs.observation_records(self.tables.indicator_pages, self.tables.metric_config),
+            lambda: obs.observation_records(self.tables.indicator_pages, self.tables.metric_config)
+            .dropDuplicates(["page_id", "pos"]),
         ).select(*cols)
 
     @cached_property
@@ -131,7 +137,7 @@ class Panel:
 
     @cached_property
     def featured_full(self) -> DataFrame:
-        """Featured rows with their arrival order; derived rows order last."""
+        """Featured rows with their arrival order (derived rows order last), stored once per input state."""
         base = self.clean.select(
             *feat.FEATURED_COLUMNS, "fetched_at", "page_id", "pos", F.lit(0).alias("_derived")
         )
@@ -142,9 +148,9 @@ class Panel:
             F.lit(None).cast("int").alias("pos"),
             F.lit(1).alias("_derived"),
         )
-        return base.unionByName(derived).withColumn(
-            "_ord", F.struct("_derived", "fetched_at", "page_id", "pos")
-        )
+        cols = [*feat.FEATURED_COLUMNS, "fetched_at", "page_id", "pos", "_derived"]
+        full = self.stored("featured_full", lambda: base.unionByName(derived), ["metric_id"]).select(*cols)
+        return full.withColumn("_ord", F.struct("_derived", "fetched_at", "page_id", "pos"))
 
     @cached_property
     def featured(self) -> DataFrame:
