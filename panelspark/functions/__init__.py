@@ -3,6 +3,7 @@
 from panelspark.functions.numeric import (
     abs_change,
     cents,
+    default_period_range,
     parse_period,
     parse_value,
     pct_change,
@@ -16,6 +17,7 @@ from panelspark.functions.labels import translate
 __all__ = [
     "abs_change",
     "cents",
+    "default_period_range",
     "parse_period",
     "parse_value",
     "pct_change",

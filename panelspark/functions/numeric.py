@@ -74,3 +74,17 @@ def share_text(pct: Column, no_data: str) -> Column:
     """'12.50%' for a share, or ``no_data`` when the share is NULL."""
     fixed = round2(pct).cast("decimal(38,2)").cast("string")
     return F.when(pct.isNotNull(), F.concat(fixed, F.lit("%"))).otherwise(F.lit(no_data))
+
+
+FIRST_PERIOD = 2000
+
+
+def default_period_range(as_of=None) -> tuple[int, int]:
+    """Inclusive period range of a fetch: 2000 to the last completed calendar year of ``as_of``.
+
+    ``as_of`` is a date or datetime; by default today's date.
+    """
+    import datetime as _dt
+
+    day = as_of or _dt.date.today()
+    return FIRST_PERIOD, day.year - 1

@@ -7,6 +7,7 @@ one Catalyst plan and Spark reuses common exchanges inside it.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 from pathlib import Path
 from functools import cached_property
@@ -14,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import default_period_range
 from panelspark.operators import catalog as cat
 from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
@@ -24,8 +26,10 @@ from panelspark.sources.tables import Tables
 # Bumped whenever the stored stages change meaning, so older stores are not reused.
 STAGE_VERSION = "stages-4"
 
-# Inclusive period range of the configured fetch (2000 to the last completed year).
-PERIOD_RANGE = (2000, 2026)
+# Inclusive period range of the configured fetch: 2000 to the last completed year as
+# of the start of 2027, after the fetches of 2026. Fixed rather than read from the
+# clock, so that checks over the same data give the same result on any date.
+PERIOD_RANGE = default_period_range(datetime.date(2027, 1, 1))
 
 
 def _code_digest() -> str:

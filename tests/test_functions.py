@@ -39,3 +39,12 @@ def test_share_text_has_two_decimals_or_the_no_data_text(spark):
     got = _one(spark, lambda c: share_text(c, "none"), [12.5, 0.125, 100.0, None, 86.7724], "double")
     assert got == ["12.50%", "0.12%", "100.00%", "none", "86.77%"]
     assert not math.isnan(0.0)
+
+
+def test_default_period_range_ends_with_the_last_completed_year():
+    import datetime
+
+    from panelspark.functions import default_period_range
+
+    assert default_period_range(datetime.date(2027, 1, 10)) == (2000, 2026)
+    assert default_period_range(datetime.datetime(2026, 12, 31, 23, 59)) == (2000, 2025)
