@@ -15,26 +15,34 @@ from panelspark.sources.pages import classify_pages
 BAD_COLUMNS = ["source", "page_id", "fetch_id", "metric_id", "fetched_at", "reason"]
 
 
-def _page_summaries(pages: DataFrame, metric_col) -> DataFrame:
+def page_summaries(pages: DataFrame, metric_col) -> DataFrame:
+    """One narrow row per distinct landed page: ids, page number, reason and response meta."""
     keep = ["page_id", "fetch_id", metric_col.alias("metric_id"), "fetched_at", "page"]
     return classify_pages(pages, keep).dropDuplicates(["page_id"])
 
 
+def bad_pages_of(country: DataFrame, indicator: DataFrame) -> DataFrame:
+    """Bad pages from the page summaries of both landing tables."""
+    c = country.withColumn("source", F.lit("country")).select(*BAD_COLUMNS)
+    i = indicator.withColumn("source", F.lit("indicator")).select(*BAD_COLUMNS)
+    return c.unionByName(i).where(F.col("reason").isNotNull())
+
+
 def bad_pages(country_pages: DataFrame, indicator_pages: DataFrame) -> DataFrame:
     """Pages of either landing table whose body yields no records, with the reason."""
-    country = _page_summaries(country_pages, F.lit(None).cast("string")).withColumn(
-        "source", F.lit("country")
-    )
-    indicator = _page_summaries(indicator_pages, F.col("metric_id")).withColumn(
-        "source", F.lit("indicator")
+    return bad_pages_of(
+        page_summaries(country_pages, F.lit(None).cast("string")),
+        page_summaries(indicator_pages, F.col("metric_id")),
     )
-    both = country.select(*BAD_COLUMNS).unionByName(indicator.select(*BAD_COLUMNS))
-    return both.where(F.col("reason").isNotNull())
 
 
 def fetch_completeness(indicator_pages: DataFrame) -> DataFrame:
     """Per fetch: pages and records promised by the response metadata against those landed."""
-    pages = _page_summaries(indicator_pages, F.col("metric_id"))
+    return completeness_of(page_summaries(indicator_pages, F.col("metric_id")))
+
+
+def completeness_of(pages: DataFrame) -> DataFrame:
+    """Fetch completeness from indicator page summaries."""
     ok = F.col("reason").isNull()
     per_fetch = pages.groupBy("fetch_id").agg(
         F.min_by("metric_id", "fetched_at").alias("metric_id"),

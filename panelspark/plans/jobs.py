@@ -20,8 +20,7 @@ from panelspark.operators import requests as rq
 from panelspark.operators import shares as sh
 from panelspark.operators import star as st
 from panelspark.operators import view as vw
-from panelspark.operators.quarantine import bad_pages as _bad_pages
-from panelspark.operators.quarantine import fetch_completeness as _fetch_completeness
+from panelspark.operators.quarantine import bad_pages_of, completeness_of
 from panelspark.operators.ranking import extremes, top_k, top_k_per_group
 from panelspark.plans.outputs import output_dir
 from panelspark.plans.panel import PERIOD_RANGE, Panel
@@ -95,13 +94,14 @@ def rejected_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed pages of both landing tables that yield no records, in a quarantine table."""
-    t = Tables(spark, root)
-    return materialize(_bad_pages(t.country_pages, t.indicator_pages), output_dir(spark, "bad_pages", root))
+    p = Panel(spark, root)
+    bad = bad_pages_of(p.country_page_summaries, p.indicator_page_summaries)
+    return materialize(bad, output_dir(spark, "bad_pages", root))
 
 
 def fetch_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Pages and records each fetch promised against those that landed well-formed."""
-    return _fetch_completeness(Tables(spark, root).indicator_pages)
+    return completeness_of(Panel(spark, root).indicator_page_summaries)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from panelspark.functions.numeric import default_period_range
 from panelspark.operators import catalog as cat
 from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
+from panelspark.operators import quarantine
 from panelspark.operators import view as vw
 from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
@@ -90,6 +91,22 @@ class Panel:
     def catalog(self) -> DataFrame:
         return self.stored("entity_catalog", lambda: cat.entity_catalog(self.tables.country_pages))
 
+    @cached_property
+    def country_page_summaries(self) -> DataFrame:
+        """One narrow row per distinct catalog page (reason, meta), stored once per input state."""
+        return self.stored(
+            "country_page_summaries",
+            lambda: quarantine.page_summaries(self.tables.country_pages, F.lit(None).cast("string")),
+        )
+
+    @cached_property
+    def indicator_page_summaries(self) -> DataFrame:
+        """One narrow row per distinct metric page (reason, meta), stored once per input state."""
+        return self.stored(
+            "indicator_page_summaries",
+            lambda: quarantine.page_summaries(self.tables.indicator_pages, F.col("metric_id")),
+        )
+
     @cached_property
     def records(self) -> DataFrame:
         """Every record of every well-formed page, as text, re-delivered copies removed.

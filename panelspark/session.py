@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "panelspark") -> SparkSession:
     """Session with adaptive execution (runtime broadcast and skew-join handling) on.
 
+    Streaming state (one row per maintained key) is kept in RocksDB, so it
+    spills to local disk instead of executor memory as the panel grows.
+
     On a cluster the master, memory and shuffle partition count come from the
     submit configuration; these values suit a single machine.
     """
@@ -19,6 +22,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
