@@ -375,6 +375,11 @@ def metric_freshness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def entity_metric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Data availability per entity and metric: span, count, longest gap and latest value."""
+    return chg.entity_metric_summary(Panel(spark, root).view)
+
+
 # Request log ------------------------------------------------------------------
 
 
