@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import strip_ws
 from panelspark.sources.pages import field, page_records
 
 AGGREGATES = "Aggregates"
@@ -22,7 +23,7 @@ ATTRS = ["iso3", "name", "region", "tier", "is_sovereign"]
 
 def _present(text: Column) -> Column:
     """True when the text holds a non-white-space character; NULL counts as blank."""
-    return F.coalesce(text.rlike(r"(?U)\S"), F.lit(False))
+    return F.coalesce(F.length(strip_ws(text)) > 0, F.lit(False))
 
 
 def catalog_records(country_pages: DataFrame) -> DataFrame:
@@ -62,10 +63,6 @@ def _eligible(records: DataFrame) -> DataFrame:
     )
 
 
-def _order_struct(*extra: str) -> Column:
-    return F.struct("fetched_at", "page_id", "pos", *extra)
-
-
 def last_per_entity(records: DataFrame, group: list[str]) -> DataFrame:
     """The last eligible record per ``group`` in arrival order, with its order columns."""
     best = F.max(F.struct("fetched_at", "page_id", "pos", *ATTRS)).alias("_best")
@@ -124,7 +121,8 @@ def catalog_history(country_pages: DataFrame) -> DataFrame:
     is_current and the catalog attributes.
     """
     recs = catalog_records(country_pages)
-    fetch_time = recs.groupBy("fetch_id").agg(F.min("fetched_at").alias("fetch_time"))
+    # A fetch's time is the least fetched_at of all its pages, malformed ones included.
+    fetch_time = country_pages.groupBy("fetch_id").agg(F.min("fetched_at").alias("fetch_time"))
     per_fetch = last_per_entity(recs, ["fetch_id", "entity_id"]).join(
         fetch_time, "fetch_id"
     )
