@@ -292,6 +292,19 @@ def region_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def region_share_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's share of the selection's total in every selected period, for a trend of shares.
+
+    Totals add scaled values exactly as in the latest-period shares; a period
+    whose grand total is not above 0 gives no rows, and a region without rows
+    in a period is absent from it.
+    """
+    p = Panel(spark, root)
+    rows = vw.with_scaled(p.default_selection().apply(p.view), p.units)
+    totals = sh.region_totals(rows, ["period", "region_label"])
+    return sh.shares_of_grand(totals, ["period"]).select("period", "region_label", "rows", "total", "share_pct")
+
+
 # Whole-view analytics ----------------------------------------------------------
 
 

@@ -37,3 +37,12 @@ def test_incremental_star_keeps_keys_and_upserts_facts(spark, data_dir, tmp_path
     # Reloading the same refresh changes nothing.
     e3, m3, f3 = merge_star(full, base)
     assert e3.count() == e2.count() and m3.count() == m2.count() and f3.count() == f2.count()
+
+
+def test_shares_sum_to_one_hundred(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for name, group in (("region_share_all", ["metric_id", "period"]), ("region_share_history", ["period"])):
+        sums = getattr(jobs, name)(spark, root).groupBy(*group).agg(F.sum("share_pct").alias("s")).collect()
+        assert sums and all(abs(r.s - 100.0) < 1e-6 for r in sums), name
+    latest = jobs.region_share(spark, root).agg(F.sum("share_pct")).first()[0]
+    assert abs(latest - 100.0) < 1e-6
