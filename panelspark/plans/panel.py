@@ -21,6 +21,7 @@ from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
 from panelspark.operators import quarantine
 from panelspark.operators import view as vw
+from panelspark.plans.merge import commit_version, current_version
 from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
@@ -75,17 +76,16 @@ class Panel:
         """A stage written once as Parquet under the shared folder and read back.
 
         Later jobs over the same unchanged inputs read the stored table instead
-        of re-parsing the landed pages; writing it also cuts the lineage.
+        of re-parsing the landed pages; writing it also cuts the lineage. Each
+        build writes its own version folder and then points to it, so builders
+        running at the same time never write into one folder and a reader only
+        ever sees a complete version.
         """
-        path = f"{state_dir(self.spark, 'stages', self.tables.root)}/{self.fingerprint}/{name}"
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS")
-        except Exception:
-            w = build().write.mode("overwrite")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(path)
-        return self.spark.read.parquet(path)
+        base = f"{state_dir(self.spark, 'stages', self.tables.root)}/{self.fingerprint}/{name}"
+        current = current_version(self.spark, base)
+        if current is not None:
+            return self.spark.read.parquet(current)
+        return commit_version(build(), base, partition_by)
 
     @cached_property
     def catalog(self) -> DataFrame:
