@@ -1,3 +1,5 @@
+"""Parsing of landed page bodies. Every body below is made up for the tests."""
+
 from pyspark.sql import functions as F
 
 from panelspark.sources.pages import classify_pages, field, number_text, page_records
