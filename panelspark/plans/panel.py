@@ -159,18 +159,22 @@ class Panel:
     @cached_property
     def featured_full(self) -> DataFrame:
         """Featured rows with their arrival order (derived rows order last), stored once per input state."""
-        base = self.clean.select(
-            *feat.FEATURED_COLUMNS, "fetched_at", "page_id", "pos", F.lit(0).alias("_derived")
-        )
-        derived = feat.derive_ratio_metric(self.clean).select(
-            *feat.FEATURED_COLUMNS,
-            F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-            F.lit(None).cast("bigint").alias("page_id"),
-            F.lit(None).cast("int").alias("pos"),
-            F.lit(1).alias("_derived"),
-        )
+
+        def build() -> DataFrame:
+            base = self.clean.select(
+                *feat.FEATURED_COLUMNS, "fetched_at", "page_id", "pos", F.lit(0).alias("_derived")
+            )
+            derived = feat.derive_ratio_metric(self.clean).select(
+                *feat.FEATURED_COLUMNS,
+                F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+                F.lit(None).cast("bigint").alias("page_id"),
+                F.lit(None).cast("int").alias("pos"),
+                F.lit(1).alias("_derived"),
+            )
+            return base.unionByName(derived)
+
         cols = [*feat.FEATURED_COLUMNS, "fetched_at", "page_id", "pos", "_derived"]
-        full = self.stored("featured_full", lambda: base.unionByName(derived), ["metric_id"]).select(*cols)
+        full = self.stored("featured_full", build, ["metric_id"]).select(*cols)
         return full.withColumn("_ord", F.struct("_derived", "fetched_at", "page_id", "pos"))
 
     @cached_property
