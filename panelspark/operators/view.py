@@ -30,6 +30,16 @@ def latest_period(df: DataFrame) -> Column:
     return df.agg(F.max("period")).scalar()
 
 
+def slice_latest(df: DataFrame, metric: str, anchor: DataFrame | None = None) -> DataFrame:
+    """Rows of ``metric`` at the greatest period of ``anchor`` (by default ``df`` itself, all metrics).
+
+    With the whole panel as anchor a lagging metric gives no rows, as the reports
+    expect; passing the metric's own rows as anchor gives per-metric scope.
+    """
+    latest = latest_period(df if anchor is None else anchor)
+    return df.where((F.col("metric_id") == metric) & (F.col("period") == latest))
+
+
 @dataclass(frozen=True)
 class Selection:
     """A dashboard selection.

@@ -133,9 +133,7 @@ def catalog_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_top(p: Panel, metric: str) -> DataFrame:
-    featured = p.featured
-    latest = featured.agg(F.max("period")).scalar()
-    rows = featured.where((F.col("metric_id") == metric) & (F.col("period") == latest))
+    rows = vw.slice_latest(p.featured, metric)
     return top_k(rows, "value", K).select("position", "entity_id", "entity_label", "value")
 
 
