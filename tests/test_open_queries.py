@@ -46,3 +46,21 @@ def test_shares_sum_to_one_hundred(spark, data_dir):
         assert sums and all(abs(r.s - 100.0) < 1e-6 for r in sums), name
     latest = jobs.region_share(spark, root).agg(F.sum("share_pct")).first()[0]
     assert abs(latest - 100.0) < 1e-6
+
+
+def test_cleaning_is_idempotent(spark, data_dir):
+    from panelspark.operators import observations as obs
+
+    p = Panel(spark, os.path.join(data_dir, "sf0.001"))
+    clean = p.clean
+    as_valid = clean.withColumn("fetch_id", F.lit(None).cast("bigint"))
+    again = obs.clean_panel(as_valid, p.tables.entity_labels)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, clean.select(*again.columns).collect()))
+
+
+def test_star_joined_back_reproduces_the_featured_panel(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    cols = ["entity_id", "metric_id", "period", "value"]
+    star = jobs.star_denormalized(spark, root).select(*cols)
+    featured = jobs.featured_panel(spark, root).select(*cols)
+    assert sorted(map(repr, star.collect())) == sorted(map(repr, featured.collect()))
