@@ -64,3 +64,11 @@ def test_star_joined_back_reproduces_the_featured_panel(spark, data_dir):
     star = jobs.star_denormalized(spark, root).select(*cols)
     featured = jobs.featured_panel(spark, root).select(*cols)
     assert sorted(map(repr, star.collect())) == sorted(map(repr, featured.collect()))
+
+
+def test_merges_into_stored_tables_are_idempotent(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("catalog_history", "latest_fetch_panel"):
+        first = sorted(map(repr, getattr(jobs, name)(spark, root).collect()))
+        again = sorted(map(repr, getattr(jobs, name)(spark, root).collect()))
+        assert first == again, name
