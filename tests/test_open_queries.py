@@ -72,3 +72,23 @@ def test_merges_into_stored_tables_are_idempotent(spark, data_dir):
         first = sorted(map(repr, getattr(jobs, name)(spark, root).collect()))
         again = sorted(map(repr, getattr(jobs, name)(spark, root).collect()))
         assert first == again, name
+
+
+def test_refresh_writes_every_output_and_reruns_identically(spark, data_dir, tmp_path):
+    from panelspark.plans.merge import current_version
+    from panelspark.plans.refresh import run_refresh
+
+    root = os.path.join(data_dir, "sf0.001")
+    dest = str(tmp_path / "refresh")
+    first = sorted(map(repr, run_refresh(spark, root, dest).collect()))
+    run1 = current_version(spark, dest)
+    second = sorted(map(repr, run_refresh(spark, root, dest).collect()))
+    run2 = current_version(spark, dest)
+    assert first == second and run1 != run2
+    for part in ("entity_catalog", "featured_panel", "star/entities", "star/metrics", "star/facts",
+                 "reports/top_population", "reports/top_per_capita", "reports/growth_top", "reports/growth_bottom"):
+        a = sorted(map(repr, spark.read.parquet(f"{run1}/{part}").collect()))
+        b = sorted(map(repr, spark.read.parquet(f"{run2}/{part}").collect()))
+        assert a == b, part
+    assert spark.read.option("header", "true").csv(f"{run2}/raw_snapshot_csv").count() > 0
+    assert spark.read.option("header", "true").csv(f"{run2}/featured_snapshot_csv").count() == len(first)
