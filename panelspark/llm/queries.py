@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.metric_search import top_products
+from panelspark.llm.near_duplicates import near_duplicates
+from panelspark.llm.packing import pack_documents
 from panelspark.llm.staging import new_path
 from panelspark.llm.token_files import read_tokens, write_tokens
 from panelspark.llm.tokens import vocabulary_path
@@ -45,3 +47,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
     vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
     return top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 token ids, with its checksum."""
+    vocabulary = Path(vocabulary_path()).read_text("utf-8")
+    pieces = pack_documents(table(spark, folder, "documents"), vocabulary, end_id=1, length=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component of near duplicates that it belongs to."""
+    found = near_duplicates(table(spark, folder, "documents"), words=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
