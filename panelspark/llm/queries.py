@@ -7,15 +7,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.language import fit_dictionaries, identify_languages
 from panelspark.llm.metric_search import top_products
 from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.packing import pack_documents
+from panelspark.llm.quality import classify_quality
 from panelspark.llm.staging import new_path
 from panelspark.llm.token_files import read_tokens, write_tokens
 from panelspark.llm.tokens import vocabulary_path
+from panelspark.llm.toxicity import fit_toxicity, score_toxicity
 from panelspark.llm.url_filter import filter_urls
 
 
@@ -60,3 +63,33 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of near duplicates that it belongs to."""
     found = near_duplicates(table(spark, folder, "documents"), words=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _held_out(4, 2)
+    found = identify_languages(docs, fit_dictionaries(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "margin", "sure")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a document is of good quality, learned from two thirds of the labels."""
+    held_out = _held_out(3, 1)
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = classify_quality(table(spark, folder, "documents"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a document is toxic, learned from four fifths of the labels."""
+    held_out = _held_out(5, 0)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    found = score_toxicity(docs, fit_toxicity(docs, labels))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
