@@ -10,11 +10,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.contamination import contaminated
 from panelspark.llm.language import fit_dictionaries, identify_languages
 from panelspark.llm.metric_search import top_products
 from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.packing import pack_documents
 from panelspark.llm.quality import classify_quality
+from panelspark.llm.repeated_passages import repeated_passages
 from panelspark.llm.staging import new_path
 from panelspark.llm.token_files import read_tokens, write_tokens
 from panelspark.llm.tokens import vocabulary_path
@@ -93,3 +95,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     found = score_toxicity(docs, fit_toxicity(docs, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 20 or more words that occurs earlier in the documents, with where it is and where it was first."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and their similarity."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -144,17 +144,23 @@ class ToxicityModel:
         return sum(map(self._weights.__getitem__, tokens)) / (len(tokens) + 2)
 
 
+def _triples(texts: list[str]) -> np.ndarray:
+    s = symbols("  ".join(["", *texts, ""]))
+    return np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
+
+
 def count_letters(docs: DataFrame) -> np.ndarray:
     """How often each three symbols follow one another in all texts of ``docs``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                s = symbols(f"  {text.as_py() or ''}  ")
-                np.add.at(total, (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], 1) if len(s) < 64 else None
-                if len(s) >= 64:
-                    total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=len(total))
+        total, held, size = np.zeros(SYMBOLS**3, np.int64), [], 0
+        for text in (t.as_py() for batch in batches for t in batch.column(0)):
+            held.append(text or "")
+            size += len(held[-1])
+            if size > 1_000_000:
+                total += _triples(held)
+                held, size = [], 0
+        total += _triples(held)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
