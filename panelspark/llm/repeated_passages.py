@@ -1,6 +1,6 @@
 """Removes passages that documents share, by hashing their lines and sentences.
 
-Units are lines, and the sentences and clauses within them. Their normalised forms are
+Units are lines, and the sentences and longer clauses within them. Their normalised forms are
 hashed and the digests grouped over the whole corpus. Of each the earliest
 occurrence stays. Later ones go if, together with the repeated units next to
 them, they make a passage of some length; a short sentence that happens to
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.staging import stored
 
-#: Where a unit ends: behind a line break, or behind a mark and white space.
+#: Where a clause ends: behind a line break, or behind a mark and white space.
 _END = re.compile(r"[.,;:!?]+\s+|\n\s*")
+#: A clause of fewer words is one unit with what follows it in its line.
+LEAST_CLAUSE = 6
 
 UNIT_SCHEMA = "doc_id long, unit int, start int, end int, words int, digest long"
 
@@ -31,13 +33,16 @@ def units(text: str | None) -> Iterator[tuple[int, int, int, int]]:
 
     Case, white space and marks around words make no difference.
     """
-    text, start = text or "", 0
+    text, start, last, words = text or "", 0, 0, []
     for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        words = text[start:end].lower().split()
-        if words:
+        clause = text[last:end].lower().split()
+        words += clause
+        # Where a unit ends depends on the clause alone, so a passage has the same units wherever it stands.
+        if words and (len(clause) >= LEAST_CLAUSE or end == len(text) or "\n" in text[last:end]):
             digest = xxhash.xxh3_64_intdigest(" ".join(words).strip(".,;:!?"))
             yield start, end, len(words), digest - (1 << 63)
-            start = end
+            start, words = end, []
+        last = end
 
 
 def hashed_units(docs: DataFrame) -> DataFrame:
