@@ -28,6 +28,8 @@ PAYLOAD = [
     "value",
     "fetch_id",
 ]
+#: The payload that comes with an observation; the rest is the catalog's.
+MEASURED = [c for c in PAYLOAD if c not in ("region", "tier", "is_sovereign")]
 CLEAN_COLUMNS = [
     "entity_id",
     "entity_name",
@@ -126,10 +128,10 @@ def valid_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def pick_per_key(valid: DataFrame, last: bool = False) -> DataFrame:
+def pick_per_key(valid: DataFrame, last: bool = False, payload: list[str] = PAYLOAD) -> DataFrame:
     """The first (or last) valid row per key in arrival order."""
     pick = F.max if last else F.min
-    best = pick(F.struct(*ORDER, *PAYLOAD)).alias("_b")
+    best = pick(F.struct(*ORDER, *payload)).alias("_b")
     return valid.groupBy(*KEY).agg(best).select(*KEY, "_b.*")
 
 

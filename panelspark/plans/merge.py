@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import observations as obs
 from panelspark.operators import star as st
+from panelspark.sources.tables import if_present
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
     """Path of the committed version under ``base``, or None before the first commit."""
-    try:
-        row = spark.read.text(f"{base}/_current").first()
-    except Exception:
-        return None
+    pointer = if_present(lambda: spark.read.text(f"{base}/_current"))
+    row = None if pointer is None else pointer.first()
     return f"{base}/{row[0]}" if row else None
 
 
@@ -46,16 +45,18 @@ def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
     Changed keys are updated and new keys inserted; no key is deleted. Where
     the stored and the new row disagree, the later one in arrival order
     (fetched_at, page_id, pos) wins, so replaying old pages never regresses a
-    value.
+    value. Of the same observation the newly computed row wins, as its catalog
+    attributes are newer.
     """
     spark = latest.sparkSession
     stored_path = current_version(spark, base)
     merged = latest
     if stored_path is not None:
         stored = spark.read.parquet(stored_path).select(*latest.columns)
-        best = F.max(F.struct(*obs.ORDER, *[c for c in latest.columns if c not in obs.KEY + obs.ORDER]))
+        rest = [c for c in latest.columns if c not in obs.KEY + obs.ORDER]
+        best = F.max(F.struct(*obs.ORDER, "_new", *rest))
         merged = (
-            stored.unionByName(latest)
+            stored.withColumn("_new", F.lit(0)).unionByName(latest.withColumn("_new", F.lit(1)))
             .groupBy(*obs.KEY)
             .agg(best.alias("_b"))
             .select(*obs.KEY, "_b.*")
@@ -67,19 +68,20 @@ def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
 def merge_history(history: DataFrame, base: str) -> DataFrame:
     """Merge new catalog versions into the stored history.
 
-    Versions are keyed by (entity_id, valid_from). Stored versions are kept,
-    new ones are added, and validity ends and ``is_current`` are recomputed
+    Versions are keyed by (entity_id, valid_from). Stored versions are kept
+    unless a newly computed one replaces them, new ones are added, and validity ends and ``is_current`` are recomputed
     per entity over the union, with repeated unchanged versions collapsed.
     """
     spark = history.sparkSession
     stored_path = current_version(spark, base)
-    rows = history
+    rows = history.withColumn("_new", F.lit(1))
     if stored_path is not None:
-        rows = spark.read.parquet(stored_path).select(*history.columns).unionByName(history)
+        stored = spark.read.parquet(stored_path).select(*history.columns)
+        rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
     attrs = ["iso3", "name", "region", "tier", "is_sovereign"]
     rows = rows.groupBy("entity_id", "valid_from").agg(
-        F.max(F.struct(*attrs)).alias("_a")
-    ).select("entity_id", "valid_from", "_a.*")
+        F.max(F.struct("_new", *attrs)).alias("_a")
+    ).select("entity_id", "valid_from", *(F.col(f"_a.{c}") for c in attrs))
     w = Window.partitionBy("entity_id").orderBy("valid_from")
     changed = rows.withColumn("_prev", F.lag(F.struct(*attrs)).over(w)).where(
         ~F.col("_prev").eqNullSafe(F.struct(*attrs))

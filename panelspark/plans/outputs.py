@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"{_CONF} must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="panelspark-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -50,10 +52,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark, name)}/run-{uuid.uuid4().hex}"
 
 
+#: Version of what stateful jobs store; state of another version is left alone.
+STATE_VERSION = 2
+
+
 def state_dir(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and store folder of a stateful job over one input folder.
 
     Keyed by the input path, so state built from one landing folder is never
     resumed against another.
     """
-    return output_dir(spark, name, source)
+    return output_dir(spark, f"{name}-{STATE_VERSION}", source)

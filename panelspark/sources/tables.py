@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the landing and reference tables stored as ``<root>/<name>.parquet``.
 
@@ -21,27 +33,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
-    def read_pages(self, name: str) -> DataFrame:
-        """A landing table, spread over the cluster's cores before its bodies are parsed.
-
-        Pages are large and few per file, so a small landing folder can scan as
-        a single task. When the scan has fewer partitions than the cluster has
-        cores, pages are hash-partitioned by page_id to parse in parallel; a
-        large landing folder already scans as many tasks and is left as is.
-        """
-        df = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "page_id")
-        return df
-
     @cached_property
     def country_pages(self) -> DataFrame:
-        return self.read_pages("country_pages")
+        return self.read("country_pages")
 
     @cached_property
     def indicator_pages(self) -> DataFrame:
-        return self.read_pages("indicator_pages")
+        return self.read("indicator_pages")
 
     @cached_property
     def metric_config(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import observations as obs
+from panelspark.sources.tables import if_present
 
 
 def _mark_path(state: str) -> str:
@@ -26,18 +27,14 @@ def _mark_path(state: str) -> str:
 
 def committed_mark(spark: SparkSession, state: str):
     """The landed_at mark of the last committed run, or None before the first run."""
-    try:
-        row = spark.read.parquet(_mark_path(state)).agg(F.max("mark")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+    marks = if_present(lambda: spark.read.parquet(_mark_path(state)))
+    return None if marks is None else marks.agg(F.max("mark")).first()[0]
 
 
 def run_increment(
     spark: SparkSession,
     pages: DataFrame,
     metric_config: DataFrame,
-    catalog: DataFrame,
     state: str,
     upper=None,
 ) -> bool:
@@ -53,17 +50,15 @@ def run_increment(
         if upper is None:
             return False
     batch = new.where(F.col("landed_at") <= F.lit(upper))
-    valid = obs.valid_rows(obs.enrich(obs.observation_records(batch, metric_config), catalog))
-    reduced = obs.pick_per_key(valid)
+    reduced = obs.pick_per_key(obs.valid_rows(obs.observation_records(batch, metric_config)), payload=obs.MEASURED)
     tag = upper.strftime("%Y%m%dT%H%M%S%f")
     reduced.write.mode("overwrite").parquet(f"{state}/runs/upto={tag}")
     spark.createDataFrame([(upper,)], "mark timestamp_ntz").write.mode("append").parquet(_mark_path(state))
     return True
 
 
-def read_resumed_panel(spark: SparkSession, state: str, entity_labels: DataFrame) -> DataFrame:
-    """The panel built so far: per key the first valid row over all committed runs."""
+def read_resumed_panel(spark: SparkSession, state: str, catalog: DataFrame, entity_labels: DataFrame) -> DataFrame:
+    """The panel built so far: per key the first valid row over all committed runs, with the catalog as it is now."""
     runs = spark.read.parquet(f"{state}/runs").drop("upto")
-    best = F.min(F.struct(*obs.ORDER, *obs.PAYLOAD)).alias("_b")
-    current = runs.groupBy(*obs.KEY).agg(best).select(*obs.KEY, "_b.*")
-    return obs.localize(current, entity_labels).select(*obs.CLEAN_COLUMNS)
+    current = obs.pick_per_key(runs, payload=obs.MEASURED)
+    return obs.localize(obs.enrich(current, catalog), entity_labels).select(*obs.CLEAN_COLUMNS)

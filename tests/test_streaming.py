@@ -60,8 +60,8 @@ def test_stream_clean_and_latest_panels_survive_restart(spark, src, tmp_path):
         for upto in (2, N_FILES):
             _land(paths, upto, landing)
             pages = sp.read_landing(spark, landing, files_per_batch=1)
-            sp.maintain_panel(sp.valid_stream(pages, cfg, catalog), store, ckpt, last)
-        got = sp.read_panel(spark, store, labels, last)
+            sp.maintain_panel(sp.valid_stream(pages, cfg), store, ckpt, last)
+        got = sp.read_panel(spark, store, catalog, labels, last)
         pages_all = spark.read.parquet(f"{src}/indicator_pages.parquet")
         valid = obs.valid_rows(obs.enrich(obs.observation_records(pages_all, cfg), catalog))
         want = obs.clean_panel(valid, labels, last=last)
@@ -101,15 +101,15 @@ def test_resumed_runs_equal_one_batch_build(spark, src, tmp_path):
     marks = [r[0] for r in pages.select(
         F.percentile_approx("landed_at", [0.3, 0.6]).alias("q")).select(F.explode("q")).collect()]
     for m in marks:
-        assert rs.run_increment(spark, pages, cfg, catalog, state, upper=m)
+        assert rs.run_increment(spark, pages, cfg, state, upper=m)
     # A run stopped after writing its output but before recording its mark is repeated.
     last = pages.agg(F.max("landed_at")).first()[0]
     batch = pages.where(F.col("landed_at") > F.lit(marks[-1]))
     valid = obs.valid_rows(obs.enrich(obs.observation_records(batch, cfg), catalog))
     obs.pick_per_key(valid).write.mode("overwrite").parquet(f"{state}/runs/upto=interrupted")
-    assert rs.run_increment(spark, pages, cfg, catalog, state)
-    assert not rs.run_increment(spark, pages, cfg, catalog, state)
+    assert rs.run_increment(spark, pages, cfg, state)
+    assert not rs.run_increment(spark, pages, cfg, state)
     assert rs.committed_mark(spark, state) == last
-    got = rs.read_resumed_panel(spark, state, labels)
+    got = rs.read_resumed_panel(spark, state, catalog, labels)
     want = obs.clean_panel(obs.valid_rows(obs.enrich(obs.observation_records(pages, cfg), catalog)), labels)
     assert _sorted(got) == _sorted(want.select(*got.columns))
