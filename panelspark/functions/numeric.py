@@ -61,8 +61,11 @@ def abs_change(old: Column, new: Column) -> Column:
 
 
 def cents(x: Column) -> Column:
-    """``x`` times 100 rounded half to even, as a BIGINT (exact to sum)."""
-    return F.rint(x * 100).cast("bigint")
+    """``x`` times 100 rounded half to even, as a whole decimal.
+
+    Sums of up to 10**10 of them are exact; from 10**26 on, ``x`` counts as NULL.
+    """
+    return F.rint(x * 100).try_cast("decimal(28,0)")
 
 
 def round2(x: Column) -> Column:

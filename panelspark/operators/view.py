@@ -194,7 +194,7 @@ def export_rows(view: DataFrame, sel: Selection) -> DataFrame:
 def detail_table(view: DataFrame, sel: Selection, units: DataFrame, catalog: DataFrame) -> DataFrame:
     """The data table: labels, scaled value and unit, numbered by period then label."""
     rows = with_scaled(sel.apply(view), units).join(
-        catalog.select("metric_id", "metric_label"), "metric_id", "left"
+        catalog.select("metric_id", "metric_name", "metric_label"), ["metric_id", "metric_name"], "left"
     )
     numbered = number_rows(rows, "period", ["entity_label", "entity_id"])
     return numbered.select(
