@@ -91,7 +91,7 @@ def best_first(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, points:
     return best
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 4096, per_block: int = 512) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 1024, per_block: int = 512) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers as
