@@ -28,7 +28,7 @@ BLOCK_SCHEMA = "size int, block long, query_ids binary, queries binary"
 NODE = np.dtype([("router", "<i4"), ("start", "<i4"), ("stop", "<i4"), ("child", "<i4"), ("children", "<i4"), ("radius", "<f8"), ("up", "<f8")])
 
 
-def grow_tree(points: np.ndarray, page: int = 64, fan_out: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def grow_tree(points: np.ndarray, page: int = 256, fan_out: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of the vectors, their distances to the leaf's router, and the nodes, of which the first is the root."""
     order, distances = np.arange(len(points)), np.zeros(len(points))
     nodes = np.zeros(1, NODE)
@@ -63,13 +63,12 @@ def grow_tree(points: np.ndarray, page: int = 64, fan_out: int = 8) -> tuple[np.
     return order, distances, nodes
 
 
-def best_first(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, points: np.ndarray, distances: np.ndarray, nodes: np.ndarray) -> list[tuple[float, int]]:
-    """The k greatest (score, -id) of one tree, without the query's own row."""
+def best_first(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, points: np.ndarray, distances: np.ndarray, nodes: np.ndarray, least: float = -np.inf) -> list[tuple[float, int]]:
+    """The k greatest (score, -id) of one tree that score ``least`` or more, without the query's own row."""
     norm = float(np.linalg.norm(query)) * (1 + 1e-12)  # rounding must not cut a bound short
     root = float(points[nodes["router"][0]] @ query)
     waiting = [(-(root + norm * nodes["radius"][0]), 0, root)]
     best: list[tuple[float, int]] = []
-    least = -np.inf
     while waiting and -waiting[0][0] + 1e-6 >= least:
         _, at, score = heapq.heappop(waiting)
         _, start, stop, child, children, _, _ = nodes[at]
@@ -87,11 +86,11 @@ def best_first(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, points:
         if len(kept):
             best = heapq.nlargest(k, best + list(zip(scores[kept].tolist(), (-ids[near[kept]]).tolist(), strict=True)))
             if len(best) == k:
-                least = best[-1][0]
+                least = max(least, best[-1][0])
     return best
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 1024, per_block: int = 512) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 1024, per_block: int = 512, page: int = 256) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers as
@@ -108,7 +107,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int =
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id").drop_duplicates("vec_id")
         points = np.stack(rows["vector"].to_numpy()).astype("<f8")
-        order, distances, nodes = grow_tree(points)
+        order, distances, nodes = grow_tree(points, page)
         ids = rows["vec_id"].to_numpy("<i8")[order]
         held = [rows["part"].iloc[0], points.shape[1], ids.tobytes(), points[order].tobytes(), distances.tobytes(), nodes.tobytes()]
         return pd.DataFrame([held], columns=["tree", "size", "ids", "points", "distances", "nodes"])
@@ -120,13 +119,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int =
         return pd.DataFrame([held], columns=["size", "block", "query_ids", "queries"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The k best scores of each query in the trees before: what is below them needs no visit.
+        reached: dict[int, list[float]] = {}
         for batch in batches:
             for row in batch.to_pylist():
+                if len(reached) > 1 << 18:
+                    reached.clear()
                 size = row["size"]
                 held = [np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["points"], "<f8").reshape(-1, size), np.frombuffer(row["distances"]), np.frombuffer(row["nodes"], NODE)]
                 found = []
                 for own, query in zip(np.frombuffer(row["query_ids"], "<i8").tolist(), np.frombuffer(row["queries"], "<f8").reshape(-1, size), strict=True):
-                    found += [(own, -i, int(s)) for s, i in best_first(query, own, k, *held)]
+                    before = reached.get(own, [])
+                    best = best_first(query, own, k, *held, least=before[-1] if len(before) == k else -np.inf)
+                    reached[own] = heapq.nlargest(k, before + [s for s, _ in best])
+                    found += [(own, -i, int(s)) for s, i in best]
                 columns = list(zip(*found, strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 

@@ -213,7 +213,7 @@ def test_greatest_products(spark):
     points[100:260] = points[7]  # one very common vector
     rows = [(i, p.tolist(), 1) for i, p in enumerate(points)] + [(500, None, 1), (501, [None] * 8, 1), (502, [float("nan")] * 8, 1), (503, [], 1), (3, points[3].tolist(), 1)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<double>, score int")
-    found = metric_search.top_products(table, table.where("vec_id % 50 = 0"), k=5, per_tree=150, per_block=4).collect()
+    found = metric_search.top_products(table, table.where("vec_id % 50 = 0"), k=5, per_tree=150, per_block=4, page=16).collect()
     expected = []
     for q in range(0, 500, 50):
         scores = points @ points[q]
