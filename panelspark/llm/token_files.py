@@ -137,7 +137,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     return (
         blocks.mapInArrow(documents, DOCUMENT_SCHEMA)
-        .join(shards, "shard")
+        .join(F.broadcast(shards), "shard")
         .select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids")
     )
 
