@@ -13,21 +13,33 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import catalog as cat
 from panelspark.operators import change as chg
+from panelspark.operators import comparison as cmp
 from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
 from panelspark.operators import quality as qc
 from panelspark.operators import requests as rq
+from panelspark.operators import series as sr
 from panelspark.operators import shares as sh
 from panelspark.operators import star as st
 from panelspark.operators import view as vw
 from panelspark.operators.quarantine import bad_pages_of, completeness_of
 from panelspark.operators.ranking import extremes, top_k, top_k_per_group
+from panelspark.plans.merge import (
+    backfill_periods,
+    current_version,
+    merge_history,
+    merge_star,
+    publish_star,
+    upsert_latest,
+)
 from panelspark.plans.outputs import output_dir
 from panelspark.plans.panel import PERIOD_RANGE, Panel
 from panelspark.sources.csv import read_csv, write_csv
 from panelspark.sources.tables import Tables
 
 K = 10
+#: Inclusive range of the periods that every fetch asks for.
+FETCHED_PERIODS = (2000, 2026)
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -69,8 +81,6 @@ def clean_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_fetch_panel(spark: SparkSession, root: str) -> DataFrame:
     """Last valid observation per key, merged into the stored panel without deletes."""
-    from panelspark.plans.merge import upsert_latest
-
     return upsert_latest(Panel(spark, root).latest_clean, output_dir(spark, "latest_fetch_panel", root))
 
 
@@ -121,10 +131,33 @@ def entity_attributes(spark: SparkSession, root: str) -> DataFrame:
     return feat.entity_attributes(Panel(spark, root).clean)
 
 
+def completed_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The clean panel without gaps: values interpolated, carried forward and marked by origin."""
+    return sr.completed_panel(Panel(spark, root).clean, *FETCHED_PERIODS)
+
+
+def suspect_values(spark: SparkSession, root: str) -> DataFrame:
+    """Clean values that break out of their own series, for review."""
+    return sr.suspect_values(Panel(spark, root).clean)
+
+
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that each observation has had, and when it was known."""
+    p = Panel(spark, root)
+    return sr.value_history(p.valid, p.tables.indicator_pages)
+
+
+def recent_years_backfill(spark: SparkSession, root: str, lo: int = 2022, hi: int = 2026) -> DataFrame:
+    """The stored clean panel with the periods ``lo``..``hi`` brought up to the newest fetches."""
+    p = Panel(spark, root)
+    base = output_dir(spark, "backfilled_panel", root)
+    current = current_version(spark, base)
+    stored = p.clean if current is None else spark.read.schema(p.clean.schema).parquet(current)
+    return backfill_periods(stored, p.valid, p.tables.entity_labels, lo, hi, base)
+
+
 def catalog_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned catalog attributes, merged into the stored history."""
-    from panelspark.plans.merge import merge_history
-
     history = cat.catalog_history(Tables(spark, root).country_pages)
     return merge_history(history, output_dir(spark, "catalog_history", root))
 
@@ -354,6 +387,21 @@ def region_share_all(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def group_output_per_head(spark: SparkSession, root: str) -> DataFrame:
+    """Output per head of every region, tier, their combinations and the world, by period."""
+    return cmp.group_output_per_head(Panel(spark, root).view)
+
+
+def wealth_links(spark: SparkSession, root: str) -> DataFrame:
+    """Which metrics go along with output per head, by period."""
+    return cmp.wealth_links(Panel(spark, root).view)
+
+
+def entity_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten entities most similar to each one over all metrics."""
+    return cmp.entity_peers(Panel(spark, root).view, K)
+
+
 def metric_coverage(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     n_catalog = p.catalog.agg(F.count(F.lit(1))).scalar()
@@ -437,6 +485,15 @@ def request_top_movers(spark: SparkSession, root: str) -> DataFrame:
     return rq.request_top_movers(_resolved(p), p.view, K)
 
 
+def request_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every selection users made; each selection is also written as a CSV file of its own."""
+    p = Panel(spark, root)
+    rows = materialize(rq.request_downloads(_resolved(p), p.view), output_dir(spark, "download_rows", root))
+    # One file each: a selection has one metric, so at most one row per entity and period.
+    write_csv(rows.repartition("download_id"), output_dir(spark, "downloads_csv", root), ["download_id"])
+    return rows
+
+
 def request_metric_popularity(spark: SparkSession, root: str) -> DataFrame:
     return rq.request_metric_popularity(Tables(spark, root).view_requests)
 
@@ -468,6 +525,11 @@ def star_audit(spark: SparkSession, root: str) -> DataFrame:
     return qc.star_audit(*_star(Panel(spark, root)))
 
 
+def star_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Build, audit and publish the star schema, all three tables together or none."""
+    return publish_star(Panel(spark, root).featured_full, output_dir(spark, "star", root))
+
+
 def star_denormalized(spark: SparkSession, root: str) -> DataFrame:
     return st.star_denormalized(*_star(Panel(spark, root)))
 
@@ -477,8 +539,6 @@ def star_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the merged fact table joined back to natural keys.
     """
-    from panelspark.plans.merge import merge_star
-
     entities, metrics, facts = merge_star(Panel(spark, root).featured_full, output_dir(spark, "star_incremental", root))
     return st.star_denormalized(entities, metrics, facts)
 

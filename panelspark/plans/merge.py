@@ -1,42 +1,61 @@
 """Merging a refresh into stored tables.
 
-Stored tables are Parquet folders written in versions: each merge writes a
-new version folder and then records its name in a small ``_current`` pointer.
-A run that fails before the pointer is written leaves the previous version
-as the current one, and readers never see a half-written table.
+Stored tables are Parquet folders written in versions. Each run writes a new
+version folder and then appends a commit record that names it; records are
+never rewritten, and the one with the greatest number counts. A run that fails
+before its record is written leaves the previous version current, and readers
+never see a half-written table.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators import observations as obs
 from panelspark.operators import star as st
+from panelspark.operators.quality import star_audit
 from panelspark.sources.tables import if_present
 
 
+def _last_commit(spark: SparkSession, base: str):
+    commits = if_present(lambda: spark.read.schema("number bigint, name string").parquet(f"{base}/_commits"))
+    return None if commits is None else commits.orderBy(F.desc("number"), F.desc("name")).first()
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
     """Path of the committed version under ``base``, or None before the first commit."""
-    pointer = if_present(lambda: spark.read.text(f"{base}/_current"))
-    row = None if pointer is None else pointer.first()
-    return f"{base}/{row[0]}" if row else None
+    last = _last_commit(spark, base)
+    return f"{base}/{last.name}" if last else None
+
+
+def record_commit(spark: SparkSession, base: str, name: str) -> None:
+    """Make the complete version folder ``name`` under ``base`` the current one."""
+    last = _last_commit(spark, base)
+    record = spark.range(1, numPartitions=1).select(
+        F.lit(last.number + 1 if last else 1).cast("bigint").alias("number"), F.lit(name).alias("name")
+    )
+    record.write.mode("append").parquet(f"{base}/_commits")
+
+
+def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` at the new ``path`` and return it read back, also when it has no rows."""
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version under ``base`` and make it current."""
-    spark = df.sparkSession
     name = f"v-{uuid.uuid4().hex}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{base}/{name}")
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/_current"
-    )
-    return spark.read.parquet(f"{base}/{name}")
+    stored = written(df, f"{base}/{name}", partition_by)
+    record_commit(df.sparkSession, base, name)
+    return stored
 
 
 def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
@@ -96,51 +115,99 @@ def merge_history(history: DataFrame, base: str) -> DataFrame:
     return commit_version(merged, base)
 
 
-def merge_star(featured_full: DataFrame, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def backfill_periods(stored: DataFrame, valid: DataFrame, entity_labels: DataFrame, lo: int, hi: int, base: str) -> DataFrame:
+    """Bring the periods ``lo``..``hi`` of a stored panel up to the newest valid rows.
+
+    Rows of other periods stay as they are. Inside the range a stored key
+    without a newly computed row is kept. The result becomes the current
+    version under ``base`` only once it is complete.
+    """
+    inside = F.col("period").between(lo, hi)
+    newest = obs.clean_panel(valid.where(inside), entity_labels, last=True)
+    kept = stored.where(inside).join(newest.select(*obs.KEY), obs.KEY, "left_anti").select(*newest.columns)
+    panel = stored.where(~inside).select(*newest.columns).unionByName(kept).unionByName(newest)
+    return commit_version(panel, base, ["metric_id"])
+
+
+class Star(NamedTuple):
+    """The three tables of a star schema."""
+
+    entities: DataFrame
+    metrics: DataFrame
+    facts: DataFrame
+
+
+def read_star(spark: SparkSession, base: str) -> Star | None:
+    """The published star under ``base``, all tables from one load; None before the first."""
+    current = current_version(spark, base)
+    return None if current is None else Star(*(spark.read.parquet(f"{current}/{t}") for t in Star._fields))
+
+
+def stage_star(featured_full: DataFrame, base: str) -> tuple[Star, str, bool]:
+    """Write a new star under ``base`` and audit it.
+
+    Returns its tables, its version name and whether the audit passed. Readers
+    see it only after :func:`record_commit` is given that name.
+    """
+    name = f"v-{uuid.uuid4().hex}"
+    entities = written(st.star_entities(featured_full), f"{base}/{name}/entities")
+    metrics = written(st.star_metrics(featured_full), f"{base}/{name}/metrics")
+    facts = written(st.star_facts(featured_full, entities, metrics), f"{base}/{name}/facts", ["metric_key"])
+    passed = star_audit(entities, metrics, facts).where(~F.col("passed")).isEmpty()
+    return Star(entities, metrics, facts), name, passed
+
+
+def publish_star(featured_full: DataFrame, base: str) -> DataFrame:
+    """Replace the published star by a new one if that passes its audit; table_name, row_count, published."""
+    star, name, passed = stage_star(featured_full, base)
+    if passed:
+        record_commit(featured_full.sparkSession, base, name)
+    counts = [
+        table.agg(F.lit(label).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.lit(passed).alias("published"))
+        for label, table in zip(("countries", "indicators", "facts"), star, strict=True)
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def merge_star(featured_full: DataFrame, base: str) -> Star:
     """Load a refresh into the stored star, keeping earlier surrogate keys stable.
 
-    Known dimension tuples keep their keys; new tuples get keys after the
-    largest stored key, in first-seen order. Facts are upserted by
-    (entity_key, metric_key, period); facts absent from the refresh stay.
+    A code keeps its key for good and takes the refresh's name and attributes;
+    new codes get keys after the largest stored one, in first-seen order. Facts
+    are upserted by entity, metric and period; facts absent from the refresh
+    stay.
     """
     spark = featured_full.sparkSession
-    fresh_e = st.star_entities(featured_full)
-    fresh_m = st.star_metrics(featured_full)
-    prev = current_version(spark, base)
-    if prev is None:
-        entities, metrics = fresh_e, fresh_m
-        stored_facts = None
-    else:
-        old_e = spark.read.parquet(f"{prev}/entities")
-        old_m = spark.read.parquet(f"{prev}/metrics")
-        stored_facts = spark.read.parquet(f"{prev}/facts")
-        entities = _extend_keys(old_e, fresh_e, "entity_key", ["entity_id", "name", "region", "tier"])
-        metrics = _extend_keys(old_m, fresh_m, "metric_key", ["metric_id", "name"])
-    facts = st.star_facts(featured_full, entities, metrics)
-    if stored_facts is not None:
-        key = ["entity_key", "metric_key", "period"]
-        facts = stored_facts.join(facts.select(*key), key, "left_anti").unionByName(facts)
+    fresh_e, fresh_m = st.star_entities(featured_full), st.star_metrics(featured_full)
+    old = read_star(spark, base)
     name = f"v-{uuid.uuid4().hex}"
-    entities.write.parquet(f"{base}/{name}/entities")
-    metrics.write.parquet(f"{base}/{name}/metrics")
-    facts.write.partitionBy("metric_key").parquet(f"{base}/{name}/facts")
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
-    root = f"{base}/{name}"
-    return (
-        spark.read.parquet(f"{root}/entities"),
-        spark.read.parquet(f"{root}/metrics"),
-        spark.read.parquet(f"{root}/facts"),
+    entities = _extend_keys(old.entities if old else fresh_e.limit(0), fresh_e, "entity_key", "entity_id")
+    metrics = _extend_keys(old.metrics if old else fresh_m.limit(0), fresh_m, "metric_key", "metric_id")
+    entities = written(entities, f"{base}/{name}/entities")
+    metrics = written(metrics, f"{base}/{name}/metrics")
+    facts = (
+        featured_full.join(entities.select("entity_id", "entity_key"), "entity_id")
+        .join(metrics.select("metric_id", "metric_key"), "metric_id")
+        .select("entity_key", "metric_key", "period", "value")
     )
-
-
-def _extend_keys(old: DataFrame, fresh: DataFrame, key: str, natural: list[str]) -> DataFrame:
-    """Stored rows keep their keys; unseen tuples get new keys after the stored maximum."""
-    cond = None
-    for c in natural:
-        e = old[c].eqNullSafe(fresh[c])
-        cond = e if cond is None else cond & e
-    new = fresh.join(old, cond, "left_anti")
+    if old:
+        key = ["entity_key", "metric_key", "period"]
+        earlier = old.facts.join(facts.select(*key), key, "left_anti").select(*facts.columns)
+        # Partition folders give keys back in the type Spark infers.
+        facts = facts.unionByName(earlier.withColumn("metric_key", F.col("metric_key").cast("bigint")))
+    facts = written(facts, f"{base}/{name}/facts", ["metric_key"])
+    record_commit(spark, base, name)
+    return Star(entities, metrics, facts)
+
+
+def _extend_keys(old: DataFrame, fresh: DataFrame, key: str, code: str) -> DataFrame:
+    """One row per code: stored codes keep their keys, unseen ones get new keys after the stored maximum."""
+    rest = [c for c in fresh.columns if c not in (key, code)]
+    one = fresh.groupBy(code).agg(F.min(F.struct(key, *rest)).alias("_first")).select(code, "_first.*")
+    known = one.drop(key).join(old.select(code, key), code)
     top = old.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    w = Window.orderBy(key)
-    added = new.withColumn(key, (top + F.row_number().over(w)).cast("bigint"))
-    return old.unionByName(added.select(*old.columns))
+    new = one.join(old, code, "left_anti").withColumn(
+        key, (top + F.row_number().over(Window.orderBy(key))).cast("bigint")
+    )
+    gone = old.join(one, code, "left_anti")
+    return known.unionByName(new).unionByName(gone).select(*fresh.columns)

@@ -81,14 +81,17 @@ def test_refresh_writes_every_output_and_reruns_identically(spark, data_dir, tmp
     root = os.path.join(data_dir, "sf0.001")
     dest = str(tmp_path / "refresh")
     first = sorted(map(repr, run_refresh(spark, root, dest).collect()))
-    run1 = current_version(spark, dest)
+    run1, star1 = current_version(spark, dest), current_version(spark, f"{dest}/star")
     second = sorted(map(repr, run_refresh(spark, root, dest).collect()))
-    run2 = current_version(spark, dest)
-    assert first == second and run1 != run2
-    for part in ("entity_catalog", "featured_panel", "star/entities", "star/metrics", "star/facts",
-                 "reports/top_population", "reports/top_per_capita", "reports/growth_top", "reports/growth_bottom"):
-        a = sorted(map(repr, spark.read.parquet(f"{run1}/{part}").collect()))
-        b = sorted(map(repr, spark.read.parquet(f"{run2}/{part}").collect()))
+    run2, star2 = current_version(spark, dest), current_version(spark, f"{dest}/star")
+    assert first == second and run1 != run2 and star1 != star2
+    parts = ["entity_catalog", "featured_panel", "reports/top_population", "reports/top_per_capita",
+             "reports/growth_top", "reports/growth_bottom"]
+    pairs = [(f"{run1}/{part}", f"{run2}/{part}") for part in parts]
+    pairs += [(f"{star1}/{part}", f"{star2}/{part}") for part in ("entities", "metrics", "facts")]
+    for part, again in pairs:
+        a = sorted(map(repr, spark.read.parquet(part).collect()))
+        b = sorted(map(repr, spark.read.parquet(again).collect()))
         assert a == b, part
     assert spark.read.option("header", "true").csv(f"{run2}/raw_snapshot_csv").count() > 0
     assert spark.read.option("header", "true").csv(f"{run2}/featured_snapshot_csv").count() == len(first)
