@@ -31,6 +31,7 @@ from panelspark.plans.merge import (
     merge_star,
     publish_star,
     upsert_latest,
+    with_empty_codes,
 )
 from panelspark.plans.outputs import output_dir
 from panelspark.plans.panel import PERIOD_RANGE, Panel
@@ -152,7 +153,9 @@ def recent_years_backfill(spark: SparkSession, root: str, lo: int = 2022, hi: in
     p = Panel(spark, root)
     base = output_dir(spark, "backfilled_panel", root)
     current = current_version(spark, base)
-    stored = p.clean if current is None else spark.read.schema(p.clean.schema).parquet(current)
+    stored = p.clean
+    if current is not None:
+        stored = with_empty_codes(spark.read.schema(p.clean.schema).parquet(current), ["metric_id"])
     return backfill_periods(stored, p.valid, p.tables.entity_labels, lo, hi, base)
 
 

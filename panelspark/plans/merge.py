@@ -41,13 +41,23 @@ def record_commit(spark: SparkSession, base: str, name: str) -> None:
     record.write.mode("append").parquet(f"{base}/_commits")
 
 
+def with_empty_codes(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Give empty texts back to the columns that a stored table is partitioned by.
+
+    Spark stores them as nulls. Tables here are partitioned only by columns
+    without nulls, so each such null was an empty text.
+    """
+    texts = [c for c in partition_by or [] if dict(df.dtypes)[c] == "string"]
+    return df.withColumns({c: F.coalesce(c, F.lit("")) for c in texts}) if texts else df
+
+
 def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` at the new ``path`` and return it read back, also when it has no rows."""
     w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return with_empty_codes(df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns), partition_by)
 
 
 def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -71,7 +81,7 @@ def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
     stored_path = current_version(spark, base)
     merged = latest
     if stored_path is not None:
-        stored = spark.read.parquet(stored_path).select(*latest.columns)
+        stored = with_empty_codes(spark.read.schema(latest.schema).parquet(stored_path), ["metric_id"]).select(*latest.columns)
         rest = [c for c in latest.columns if c not in obs.KEY + obs.ORDER]
         best = F.max(F.struct(*obs.ORDER, "_new", *rest))
         merged = (

@@ -21,7 +21,7 @@ from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
 from panelspark.operators import quarantine
 from panelspark.operators import view as vw
-from panelspark.plans.merge import commit_version, current_version
+from panelspark.plans.merge import commit_version, current_version, with_empty_codes
 from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
@@ -84,7 +84,7 @@ class Panel:
         base = f"{state_dir(self.spark, 'stages', self.tables.root)}/{self.fingerprint}/{name}"
         current = current_version(self.spark, base)
         if current is not None:
-            return self.spark.read.parquet(current)
+            return with_empty_codes(self.spark.read.parquet(current), partition_by)
         return commit_version(build(), base, partition_by)
 
     @cached_property

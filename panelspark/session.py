@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "panelspark") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "panelspark") -> SparkSession:
     """Session with adaptive execution (runtime broadcast and skew-join handling) on.
 
     Streaming state (one row per maintained key) is kept in RocksDB, so it
     spills to local disk instead of executor memory as the panel grows.
 
-    On a cluster the master, memory and shuffle partition count come from the
-    submit configuration; these values suit a single machine.
+    The master and the shuffle partition count are the submit configuration's
+    unless they are given here.
     """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -1,6 +1,7 @@
 """Plan properties: no Python UDFs, metric filters reach the stored panel's scan, results ignore partitioning."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def test_jobs_use_no_python_udfs(spark, data_dir):
 def test_metric_filter_prunes_the_stored_panel(spark, data_dir):
     p = Panel(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(p.clean.where(F.col("metric_id") == "SP.POP.TOTL"))
-    assert "PartitionFilters: [isnotnull(metric_id" in plan and "SP.POP.TOTL" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*metric_id[^]]*SP\.POP\.TOTL", plan), plan
 
 
 def test_clean_panel_does_not_depend_on_partitioning(spark, data_dir):

@@ -66,3 +66,10 @@ def test_an_entity_keeps_its_key_and_facts_when_its_region_changes(spark, tmp_pa
         ("AT", "Europe", "POP", 2020, 5.0), ("DE", "Europe", "POP", 2020, 1.0),
         ("DE", "Europe", "POP", 2021, 2.0), ("FR", "Europe", "POP", 2020, 3.0),
     ]
+
+
+def test_empty_metric_codes_survive_storage(spark, tmp_path):
+    rows = _panel(spark, ("DE", "Europe", "", 2020, 1.0), ("DE", "Europe", "POP", 2020, 2.0))
+    stored = merge.commit_version(rows, str(tmp_path), ["metric_id"])
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+    assert stored.where("metric_id = ''").count() == 1
