@@ -207,6 +207,28 @@ def test_benchmark_items_are_found(spark):
         assert texts[r.doc_id][r.start : r.end].lower().split() == items[r.item_id][1].lower().split()
 
 
+def test_edited_benchmark_items_are_found():
+    rng = random.Random(10)
+    word = lambda: f"w{rng.randrange(3000)}"
+    plain = lambda words: contamination.shingles(words, 5)
+    expected, found = {}, {}
+    for case in range(150):
+        item = [word() for _ in range(rng.choice([6, 12, 14, 20, 40, 55, 100, 200]))]
+        edited = list(item)
+        for _ in range(rng.randint(0, len(item) // 12)):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randint(0, 1)] = [word() for _ in range(rng.randint(0, 1))]
+        text = [word() for _ in range(rng.choice([0, 30]))] + edited + [word() for _ in range(rng.choice([0, 30]))]
+        windows = [plain(text[max(0, i) : max(0, i + len(item))]) for i in range(1 - len(item), len(text))]
+        common = [(sum((plain(item) & w).values()), w.total()) for w in windows]
+        best = max(both / (plain(item).total() + total - both) for both, total in common)
+        if best >= 0.8:
+            expected[case] = best
+        index = contamination.ItemIndex([(case, " ".join(item))])
+        found |= {key: alike for text, key, _, _, alike in index.matches(["another text", " ".join(text), None]) if text == 1}
+    assert found == expected and 0 < sum(alike < 1 for alike in expected.values())
+
+
 def test_greatest_products(spark):
     rng = np.random.default_rng(6)
     points = rng.integers(-60, 60, (500, 8)).astype(float)
