@@ -25,12 +25,13 @@ PART = 4096
 def fit_dictionaries(docs: DataFrame, excerpts: int = 512, characters: int = 256) -> dict[str, bytes]:
     """Text of each language in ``docs`` (text, lang), from a bounded sample.
 
-    About ``excerpts`` documents of each language lend up to ``characters``
+    About ``excerpts`` different texts of each language lend up to ``characters``
     characters each, from a place that a hash decides. Rows with a null text or
     lang don't count.
     """
     known = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    # Copies are drawn together, so a language is as large as its number of different texts.
+    sizes = {row.lang: row.texts for row in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return {}
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 30)) / (1 << 30)

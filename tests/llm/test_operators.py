@@ -114,6 +114,12 @@ def test_languages_of_unknown_texts(spark):
     assert language.fit_dictionaries(spark.createDataFrame([], "text string, lang string")) == {}
 
 
+def test_languages_with_many_copies_have_all_their_texts(spark):
+    rows = [(f"text {i} of aa", "aa") for i in range(8)] * 300 + [(f"text {i} of bb", "bb") for i in range(4)]
+    found = language.fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"), excerpts=8)
+    assert {name: len(text.decode().split("\n")) for name, text in found.items()} == {"aa": 8, "bb": 4}
+
+
 def test_quality_of_unknown_texts(spark):
     rng = random.Random(2)
     shout = lambda: prose(rng.randint(5, 90), rng).upper().replace(" ", "!! ")
