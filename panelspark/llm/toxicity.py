@@ -3,9 +3,9 @@
 A disguised word (``1d10t``, ``i d i o t``, ``idiooot``) is read as the output
 of a noisy channel. Each of its characters stands for some letters or for
 nothing, and a Viterbi search through this lattice finds the likeliest plain
-word under a character model counted over the whole corpus. Words are scored
-after that, by how much more often they, or their beginnings, occur in texts
-labelled toxic.
+word under a character model counted over the whole corpus. Between letters that
+stand alone a word may end or go on; common words are known there. Words are scored after that, by how much
+more often they, or their beginnings, occur in texts labelled toxic.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[$@!+|€£]?[^\W_]+(?:[$@!+|€£.\-_*]+[^\W_]+)+|[$@+|€£][^\W_]+|[^\W_]*\d[^\W_]*")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}")
+#: Marks that may stand around a word, and the least number of letters that stand alone in a row to be read as words.
+_MARKS, LEAST_SPACED = ".,;:!?\"'()", 3
+#: Words begun that are followed at once, and the least share of a word in texts to be known as a whole.
+MOST_PATHS, LEAST_SHARE = 32, 5e-5
 _SYMBOL = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 37 if c.isalpha() else 0 for c in map(chr, range(0x250))], np.int32)
 
 
@@ -48,8 +52,9 @@ def symbols(text: str) -> np.ndarray:
 class Restorer:
     """Finds the plain words behind disguised ones."""
 
-    def __init__(self, counts: np.ndarray):
-        """``counts`` of every three symbols in a row."""
+    def __init__(self, counts: np.ndarray, shares: dict[str, float] | None = None):
+        """``counts`` of every three symbols in a row, and the ``shares`` of common words in texts."""
+        self.known = {word: -np.log(share) for word, share in (shares or {}).items()}
         counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
         pairs = counts.sum(0) + 1.0
         likely = pairs / pairs.sum(1, keepdims=True)
@@ -89,23 +94,66 @@ class Restorer:
                 found += [self.decode(p) if not p.isalpha() or _REPEATED.search(p) else p for p in parts]
         return found + [self.decode(w) if _REPEATED.search(w) else w for w in _WORD.findall(token[last:])]
 
-    def restore(self, text: str | None) -> list[str]:
-        """The plain words of a whole text, in lower case; four or more single characters in a row are one word."""
-        return [w for token in joined_letters((text or "").lower().split()) for w in self.words(token)]
-
+    def tokens(self, text: str | None) -> list[str]:
+        """A text split at white space, in lower case, with the likeliest words for letters that stand alone."""
+        tokens, out, run = (text or "").lower().split(), [], []
+        single = [len(t) == 1 or len(t) < 5 and len(t.strip(_MARKS)) == 1 for t in tokens]
+        if sum(single) < LEAST_SPACED:
+            return tokens
+        for token, alone in zip(tokens, single, strict=True):
+            if run and (not alone or len(token) > 1 and token[0] in _MARKS):
+                out += self._joined(run)
+                run = []
+            if not alone:
+                out.append(token)
+                continue
+            run.append(token)
+            if len(token) > 1 and token[-1] in _MARKS:  # a word ends here
+                out += self._joined(run)
+                run = []
+        return out + self._joined(run)
+
+    def _joined(self, run: list[str]) -> list[str]:
+        letters = [t if len(t) == 1 else t.strip(_MARKS) for t in run]
+        if len(run) < LEAST_SPACED or not any(map(str.isalpha, letters)):
+            return run
+        return self.divide(letters)
+
+    def divide(self, letters: list[str]) -> list[str]:
+        """The cheapest words for letters that stand alone; behind each of them a word may end or go on."""
+        codes = {c: int(symbols(c)[0]) for char in {*letters} for c in (char, *LOOKALIKES.get(char, ""))}
+        # For each word begun: cost up to it and of the channel, cost of its letters, last two symbols, words before.
+        paths = {"": (0.0, 0.0, 0, 0, None)}
+        last = ""
+        for char in letters:
+            readings = [(char, 0.0)] if char.isalpha() else [(c, REPLACED) for c in LOOKALIKES.get(char, "")]
+            dropped = REPEATED if char == last else DROPPED if not char.isalpha() else None
+            found = {} if dropped is None else {w: (cost + dropped, *rest) for w, (cost, *rest) in paths.items()}
+            for word, (cost, own, a, b, words) in paths.items():
+                for letter, extra in readings:
+                    c, held = codes[letter], found.get(word + letter)
+                    path = cost + extra, own + float(self.costs[a, b, c]), b, c, words
+                    if held is None or path[0] + path[1] < held[0] + held[1]:
+                        found[word + letter] = path
+            likely = sorted(found, key=lambda w: found[w][0] + min(found[w][1], self.known.get(w, np.inf)))[:MOST_PATHS]
+            paths = {w: found[w] for w in likely}
+            ends = [(self._ended(w, paths[w]), w) for w in likely if w]
+            if ends and (best := min(ends))[0] < sum(paths.get("", (np.inf, 0.0))[:2]):
+                paths[""] = best[0], 0.0, 0, 0, (paths[best[1]][4], best[1])
+            last = char
+        out, rest = [], paths[""][4]
+        while rest:
+            rest, word = rest
+            out.append(word)
+        return out[::-1]
+
+    def _ended(self, word: str, path: tuple) -> float:
+        cost, own, a, b, _ = path
+        return cost + min(own + float(self.costs[a, b, 0]), self.known.get(word, np.inf))
 
-def joined_letters(tokens: list[str]) -> list[str]:
-    """``tokens`` with every four or more single characters in a row as one token."""
-    single = np.fromiter(map(len, tokens), np.int64, len(tokens)) == 1
-    if single.sum() < 4:
-        return tokens
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]])))
-    out, last = [], 0
-    for a, b in edges.reshape(-1, 2).tolist():
-        if b - a >= 4:
-            out += [*tokens[last:a], "".join(tokens[a:b])]
-            last = b
-    return out + tokens[last:]
+    def restore(self, text: str | None) -> list[str]:
+        """The plain words of a whole text, in lower case."""
+        return [w for token in self.tokens(text) for w in self.words(token)]
 
 
 def beginnings(word: str) -> list[str]:
@@ -134,13 +182,14 @@ class ToxicityModel:
     counts: np.ndarray
     odds: dict[str, float]
     chances: Isotonic | None = None
+    shares: dict[str, float] = field(default_factory=dict)
     _weights: _Weights | None = field(default=None, repr=False)
 
     def weight(self, text: str | None) -> float:
         """The mean weight of the words of a whole text; 0 for one without words."""
         if self._weights is None:
-            self._weights = _Weights(Restorer(self.counts), self.odds)
-        tokens = joined_letters((text or "").lower().split())
+            self._weights = _Weights(Restorer(self.counts, self.shares), self.odds)
+        tokens = self._weights.restorer.tokens(text)
         return sum(map(self._weights.__getitem__, tokens)) / (len(tokens) + 2)
 
 
@@ -212,8 +261,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000) -
     sums = sample.mapInPandas(features, "feature string, toxic double, texts long, clean double").groupBy("feature")
     sums = sums.agg(*(F.sum(c).alias(c) for c in ("toxic", "texts", "clean")))
     odds = F.log(F.col("toxic") / max(1, texts.get(1, 0)) / ((F.col("clean") + 0.02) / max(1, texts.get(0, 0))))
-    marked = sums.where(F.col("texts") >= LEAST_TEXTS).select("feature", odds.alias("odds")).where(F.col("odds") > LEAST_ODDS)
-    model = ToxicityModel(counts, {row.feature: row.odds for row in marked.collect()})
+    share = (F.col("toxic") + F.col("clean")) / max(1, sum(texts.values()))
+    marked = (F.col("texts") >= LEAST_TEXTS) & (F.col("odds") > LEAST_ODDS)
+    common = F.col("feature").endswith(" ") & (F.col("share") >= LEAST_SHARE)  # shares add up to 1, which bounds their number
+    rows = sums.select("feature", "texts", odds.alias("odds"), share.alias("share")).select("*", marked.alias("marked"), common.alias("common"))
+    rows = rows.where("marked or common").collect()
+    model = ToxicityModel(counts, {r.feature: r.odds for r in rows if r.marked}, shares={r.feature[:-1]: r.share for r in rows if r.common})
 
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -141,6 +141,23 @@ def test_disguised_words_are_restored():
     assert restorer.restore(None) == []
 
 
+def test_letters_that_stand_alone_become_words():
+    text = "the idiot said that you are a clown and scum in this pathetic little town. " * 50
+    restorer = toxicity.Restorer(toxicity._triples([text]).astype(float), {"idiot": 0.01, "a": 0.05, "you": 0.05, "scum": 0.01})
+    cases = {"a i d i o t": "a idiot", "y o u i d i o t": "you idiot", "are s c u m.": "are scum", "s c u m, y o u 1d10t": "scum you idiot", "i d 1 0 t": "idiot", "a b": "a b", "1 2 3 4": ""}
+    assert {spaced: " ".join(restorer.restore(spaced)) for spaced in cases} == cases
+
+
+def test_toxicity_of_spaced_words(spark):
+    rng = random.Random(9)
+    # Invented insults stand for real ones.
+    texts = [prose(30, rng).replace(" ", " grobnik ", 3).replace(" ", " zug ", 2) if i % 2 else prose(30, rng) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, label int")
+    model = toxicity.fit_toxicity(docs(spark, texts), labels)
+    for plain, spaced in {"a grobnik": "a g r o b n i k", "zug": "z u g."}.items():
+        assert model.weight(f"{texts[0]} {spaced}") == model.weight(f"{texts[0]} {plain}") > model.weight(texts[0])
+
+
 def test_toxicity_of_unknown_texts(spark):
     rng = random.Random(3)
     # Invented insults stand for real ones.
