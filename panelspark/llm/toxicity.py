@@ -185,6 +185,11 @@ class ToxicityModel:
     shares: dict[str, float] = field(default_factory=dict)
     _weights: _Weights | None = field(default=None, repr=False)
 
+    @property
+    def learned(self) -> bool:
+        """Whether the chance depends on the text; it does not if no label said what sets toxic texts apart."""
+        return self.chances is not None and len(self.chances.scores) > 1
+
     def weight(self, text: str | None) -> float:
         """The mean weight of the words of a whole text; 0 for one without words."""
         if self._weights is None:

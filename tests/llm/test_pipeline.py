@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from panelspark.llm import queries
 
@@ -30,3 +32,10 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert len(kept["shared_passages"][83].split()) < 80 and kept["shared_passages"][82] == texts[82]
     assert set(kept["decontamination"]) == set(kept["near_duplicates"]) - {81}
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(kept["decontamination"])
+
+
+@pytest.mark.parametrize("labels", [[], [(0, None), (1, None)], [(900, 1), (901, 0)], [(0, 1), (1, 1)]])
+def test_labels_that_teach_nothing_drop_no_document(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 20
