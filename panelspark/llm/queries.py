@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.collocations import collocations
 from panelspark.llm.contamination import contaminated
 from panelspark.llm.language import fit_dictionaries, identify_languages
 from panelspark.llm.metric_search import top_products
@@ -17,11 +18,13 @@ from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.packing import pack_documents
 from panelspark.llm.quality import classify_quality
 from panelspark.llm.repeated_passages import repeated_passages
+from panelspark.llm.repetition import repetition
 from panelspark.llm.staging import new_path
 from panelspark.llm.token_files import read_tokens, write_tokens
 from panelspark.llm.tokens import vocabulary_path
 from panelspark.llm.toxicity import fit_toxicity, score_toxicity
 from panelspark.llm.url_filter import filter_urls
+from panelspark.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +108,24 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its place and their similarity."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those found 100 times or more."""
+    return collocations(table(spark, folder, "documents"), least=100, longest=5, most=2000)
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long enough and repeat themselves little enough to be kept."""
+    found = repetition(table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select(*counts, failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "in_lines", "in_runs")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, each with unit variance; entries count in steps of 1/64."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.try_add(F.floor(x.cast("double") * 64), F.lit(1_000_000)))
+    found = whiten(table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector")), most=32)
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
