@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: The largest share of a text's characters that may lie in repeated runs of so many words,
-#: and in repeated lines, and the largest share of lines that may be repeats. These are the published rules of the MassiveText corpus.
+#: and in repeated lines. These are published rules of the MassiveText corpus. Its rule on the number of repeated lines
+#: is left out: one short line that comes twice is nothing unusual in a text of three or four.
 MOST_IN_RUNS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-MOST_IN_LINES, MOST_LINES = 0.20, 0.30
+MOST_IN_LINES = 0.20
 
 _SYMBOLS, _SPACE = b"#*$%&|<>", b" \t\n\v\f\r"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -79,7 +80,7 @@ def measure(text: bytes | None) -> tuple[int, int, int, int, int, float, list[fl
                     sizes = np.array([_characters(w) for w in known])[numbers.astype(np.int64)]
                 else:
                     in_runs[list(MOST_IN_RUNS).index(length)] = float(sizes[covered(later, length)].sum() / size)
-    bad = in_lines > MOST_IN_LINES or dup_lines > MOST_LINES * len(lines) or any(x > most for x, most in zip(in_runs, MOST_IN_RUNS.values(), strict=True))
+    bad = in_lines > MOST_IN_LINES or any(x > most for x, most in zip(in_runs, MOST_IN_RUNS.values(), strict=True))
     return len(words), size, symbols, dup_lines, repeated, in_lines, in_runs, bad
 
 
