@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The largest share of a text's characters that may lie in repeated runs of so many words,
-#: and in repeated lines. These are published rules of the MassiveText corpus. Its rule on the number of repeated lines
-#: is left out: one short line that comes twice is nothing unusual in a text of three or four.
-MOST_IN_RUNS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+#: The largest share of a text's characters that may lie in repeated runs of so many words, and in repeated lines.
+#: These leave room for one sentence that a text of 60 words has twice.
+MOST_IN_RUNS = {5: 0.30, 7: 0.25, 10: 0.20}
 MOST_IN_LINES = 0.20
 
 _SYMBOLS, _SPACE = b"#*$%&|<>", b" \t\n\v\f\r"
@@ -91,7 +90,7 @@ def repetition(docs: DataFrame) -> DataFrame:
     ``n_symbols`` counts the characters ``#*$%&|<>``, ``n_dup_lines`` the lines
     with words that equal an earlier one, and ``n_repeat_words`` the words in runs
     of three that the text has twice or more. ``in_lines`` and ``in_runs`` are the
-    shares of characters in lines, and in runs of five to ten words, that
+    shares of characters in lines, and in runs of 5, 7 and 10 words, that
     occurred before. ``repetitive`` tells whether any of these is too large. Null
     and empty texts have no words and repeat nothing. Other columns are ignored.
     """

@@ -106,7 +106,7 @@ def test_repeated_characters_are_counted_once():
     text = " ".join([*words, *words[5:25]]).encode()
     *_, in_lines, in_runs, bad = repetition.measure(text)
     share = sum(map(len, words[5:25])) / sum(map(len, words + words[5:25]))
-    assert in_lines == 0 and in_runs == pytest.approx([share] * 6) and bad
+    assert in_lines == 0 and in_runs == pytest.approx([share] * 3) and bad
 
 
 def test_whitened_embeddings(spark, tmp_path):
