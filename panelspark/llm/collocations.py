@@ -14,6 +14,7 @@ short before they are routed.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +32,11 @@ _CLAUSES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 e
 _END = b"."
 
 #: Words that are counted together before they leave a task, and known words at which a task forgets them.
-BLOCK, MOST_WORDS = 1 << 22, 1 << 20
+BLOCK, MOST_WORDS = 1 << 21, 1 << 18
 #: Bits of the bitmap of frequent pairs: 16 MB. Should it fill up, more suffixes are routed; counts stay exact.
 BITMAP = 1 << 27
 #: About how many suffixes a task sorts.
-RANGE = 1 << 21
+RANGE = 1 << 19
 #: Rows of one batch on its way to Spark.
 ROWS = 1 << 16
 
@@ -46,7 +47,7 @@ class Words(dict):
     def __init__(self, lang: str = ""):
         super().__init__({_END: 0})
         self.seed = xxhash.xxh64_intdigest(lang)
-        self.listed, self.hashes = [_END], [0]
+        self.listed, self.hashes = [_END], array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.listed)
@@ -112,13 +113,13 @@ def suffixes(numbers: np.ndarray, likely: np.ndarray, longest: int) -> tuple[np.
     """
     at = np.flatnonzero(likely)
     alive = np.ones(len(at), bool)
-    table = np.zeros((len(at), longest), np.int64)
+    table = np.zeros((len(at), longest), np.int32)
     table[:, 0] = numbers[at]
     likely = np.append(likely, np.zeros(longest, bool))
     for column in range(1, longest):
         alive &= likely[at + column - 1]
         table[alive, column] = numbers[at[alive] + column]
-    code = table[:, 0]
+    code = table[:, 0].astype(np.int64)
     for column in range(1, longest):  # equal rows get equal codes, which stay small
         code = np.unique(code * (numbers.max(initial=0) + 1) + table[:, column], return_inverse=True)[1]
     _, first, counts = np.unique(code, return_index=True, return_counts=True)
@@ -170,7 +171,7 @@ def count_phrases(least: int, longest: int):
         numbers = words.numbers(b". ".join([*texts, b""]).split())
         ends = np.flatnonzero(numbers == 0)
         lengths = np.diff(ends, prepend=-1) - 1
-        table = np.zeros((len(texts), longest + 1), np.int64)
+        table = np.zeros((len(texts), longest + 1), np.int32)
         table[:, 0] = [langs.setdefault(name, len(langs) + 1) for name in names]
         row = np.repeat(np.arange(len(texts)), lengths)
         inside = np.flatnonzero(numbers)
