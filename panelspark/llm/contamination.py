@@ -91,11 +91,15 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], words: int = 5, least: float = 0.8):
         self.words, self.least, self.hashes = words, least, _Hashes()
         self.items = [(key, self.hash(text)) for key, text in items]
-        self.items = [(key, h) for key, h in self.items if len(h) > 2]
+        self.items = [(key, h) for key, h in self.items if len(h)]
         self.shingles = [shingles(h.tolist(), words) for _, h in self.items]
         prints: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         tiles: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[int, dict[int, list[int]]] = {1: defaultdict(list), 2: defaultdict(list)}
         for at, (_, h) in enumerate(self.items):
+            if len(h) < 3:  # too few pairs of words for a fingerprint
+                self.short[len(h)][int(h[0] if len(h) == 1 else _pairs(h)[0])].append(at)
+                continue
             size = min(LARGEST, int(STEP ** int(np.log(max(2, 0.8 * len(h))) / np.log(STEP) + 1e-9)))
             size = max(2, size)
             own = window_fingerprints(running_sums(h), size)
@@ -129,6 +133,11 @@ class ItemIndex:
     def windows(self, hashes: np.ndarray, of: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """Where items may start, by document and item; ``of`` is each word's document."""
         found = defaultdict(set)
+        for size, known in self.short.items():
+            own = hashes if size == 1 else _pairs(hashes)
+            for place in np.flatnonzero(np.isin(own, np.array([*known], np.uint64)) & (of[: len(own)] == of[size - 1 :])).tolist():
+                for item in known[int(own[place])]:
+                    found[int(of[place]), item].add(place)
         sums = running_sums(hashes) if len(hashes) > 1 else np.zeros((1, 8), np.uint64)
         for size in self.sizes.keys() | self.tiles.keys():
             if size > len(hashes):
@@ -195,8 +204,8 @@ def contaminated(docs: DataFrame, items: DataFrame, words: int = 5, least: float
 
     ``start`` and ``end`` are offsets in the text. Similarity is that of
     ``words``-word shingles, weighted by their counts, between the item and as
-    many words of the document. Null and empty texts match nothing, nor do
-    items of fewer than three words. Documents are read once for every
+    many words of the document. Items of one or two words are looked up as they
+    are. Null and empty texts match nothing. Documents are read once for every
     ``items_at_once`` items, so a task never holds more of them. Rows that share
     a doc_id have matches of their own. Other columns are ignored.
     """

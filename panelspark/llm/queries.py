@@ -101,7 +101,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of 20 or more words that occurs earlier in the documents, with where it is and where it was first."""
+    """Every passage that occurs earlier in the documents, with where it is and where it was first."""
     return repeated_passages(table(spark, folder, "documents"))
 
 

@@ -2,9 +2,7 @@
 
 Units are lines, and the sentences and longer clauses within them. Their normalised forms are
 hashed and the digests grouped over the whole corpus. Of each the earliest
-occurrence stays. Later ones go if, together with the repeated units next to
-them, they make a passage of some length; a short sentence that happens to
-occur twice stays.
+occurrence stays, and later ones go.
 """
 
 from __future__ import annotations
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.staging import stored
 
-#: Where a clause ends: behind a line break, or behind a mark and white space.
-_END = re.compile(r"[.,;:!?]+\s+|\n\s*")
+#: Where a clause ends: behind a line break, or behind marks and white space. Marks are tried from the first of a run only.
+_END = re.compile(r"(?<![.,;:!?])[.,;:!?]++\s++|\n\s*+")
 #: A clause of fewer words is one unit with what follows it in its line.
 LEAST_CLAUSE = 6
 
@@ -60,24 +58,32 @@ def hashed_units(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null").mapInArrow(each, UNIT_SCHEMA)
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Passages of at least ``least_words`` words that occur earlier in the corpus: doc_id, start, end, words, first_doc_id.
+def repeated_passages(docs: DataFrame, least_chars: int = 0, last: DataFrame | None = None) -> DataFrame:
+    """Passages that occur earlier in the corpus: doc_id, start, end, words, first_doc_id.
 
-    ``start`` and ``end`` are offsets in the original text. Documents rank by
-    doc_id, units by their place. ``first_doc_id`` has the earliest occurrence
-    of the passage's first unit and may be the document itself. Rows that share
-    a doc_id must be copies: they count as one document. Null ids and texts,
-    and texts without words, have no passages. Other columns are ignored.
+    A passage is one repeated unit or several in a row. ``start`` and ``end``
+    are offsets in the original text. Documents rank by doc_id, units by their
+    place; the documents whose doc_id is in ``last`` rank behind all others.
+    ``first_doc_id`` has the earliest occurrence of the passage's first unit and
+    may be the document itself. Passages of fewer than ``least_chars`` characters
+    are left out; by default none are. Rows that share a doc_id must be copies:
+    they count as one document. Null ids and texts, and texts without words, have
+    no passages. Other columns are ignored.
     """
     found = stored(hashed_units(docs), "units")
+    late = F.lit(False)
+    if last is not None:
+        found = found.join(stored(last.select("doc_id").distinct().withColumn("late", F.lit(True)), "last"), "doc_id", "left")
+        late = F.coalesce("late", F.lit(False))
     # Counts and minima are combined in each task, so a sentence that is everywhere costs no more than others.
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.max(F.struct("doc_id", "unit")).alias("last"))
+    place = F.struct(late.alias("late"), "doc_id", "unit")
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = stored(first.where("first <> last").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.unit").alias("first_unit")), "repeated")
     again = found.join(first, "digest").where("doc_id <> first_doc_id or unit <> first_unit").drop("digest", "first_unit").distinct()
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     passages = again.withColumn("run", F.col("unit") - place).groupBy("doc_id", "run")
     passages = passages.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min_by("first_doc_id", "unit").alias("first_doc_id"))
-    return passages.where(F.col("words") >= least_words).drop("run")
+    return passages.where(F.col("end") - F.col("start") >= least_chars).drop("run")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

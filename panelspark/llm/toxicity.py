@@ -34,13 +34,14 @@ SYMBOLS = 64
 LEAST_ODDS, LEAST_TEXTS = 1.0, 5
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[$@!+|€£]?[^\W_]+(?:[$@!+|€£.\-_*]+[^\W_]+)+|[$@+|€£][^\W_]+|[^\W_]*\d[^\W_]*")
+# Runs of letters are tried from their starts only and never given back, so the time grows with the length of a text.
+_DISGUISED = re.compile(r"[$@!+|€£]?(?<![^\W_])[^\W_]++(?:[$@!+|€£.\-_*]++[^\W_]++)++|[$@+|€£][^\W_]++|(?<![^\W_])[^\W\d_]*+\d[^\W_]*+")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}")
 #: Marks that may stand around a word, and the least number of letters that stand alone in a row to be read as words.
 _MARKS, LEAST_SPACED = ".,;:!?\"'()", 3
-#: Words begun that are followed at once, and the least share of a word in texts to be known as a whole.
-MOST_PATHS, LEAST_SHARE = 32, 5e-5
+#: The least share of a word in texts to be known as a whole.
+LEAST_SHARE = 5e-5
 _SYMBOL = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 37 if c.isalpha() else 0 for c in map(chr, range(0x250))], np.int32)
 
 
@@ -54,7 +55,8 @@ class Restorer:
 
     def __init__(self, counts: np.ndarray, shares: dict[str, float] | None = None):
         """``counts`` of every three symbols in a row, and the ``shares`` of common words in texts."""
-        self.known = {word: -np.log(share) for word, share in (shares or {}).items()}
+        self.known = {word: float(-np.log(share)) for word, share in (shares or {}).items()}
+        self.begun = {word[:n] for word in self.known for n in range(1, len(word) + 1)}
         counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
         pairs = counts.sum(0) + 1.0
         likely = pairs / pairs.sum(1, keepdims=True)
@@ -62,22 +64,53 @@ class Restorer:
 
     def decode(self, word: str) -> str:
         """The cheapest reading of ``word``; costs are those of the channel and of the letters."""
-        paths = {(0, 0): (0.0, "")}
+        return "".join(self._read(word, one=True))
+
+    def divide(self, letters: list[str]) -> list[str]:
+        """The cheapest words for letters that stand alone; behind each of them a word may end or go on."""
+        return self._read(letters, one=False)
+
+    def _read(self, chars: str | list[str], one: bool) -> list[str]:
+        """Viterbi search for one word or several.
+
+        What a path may still cost depends on the last two symbols of its last
+        word, or, if that is to be a common word, on its beginning. Of paths that
+        agree in this the cheapest is kept, so the search is exact.
+        """
+        start, beginning = (0, 0), ""
+        paths = {start: (0.0, None)} if one else {start: (0.0, None), beginning: (0.0, None)}
+        codes = {c: int(symbols(c)[0]) for char in {*chars} for c in (char, *LOOKALIKES.get(char, "")) if c.isalpha()}
         before = ""
-        for char in word:
+        for char in chars:
             readings = [(char, 0.0)] if char.isalpha() else [(c, REPLACED) for c in LOOKALIKES.get(char, "")]
             dropped = REPEATED if char == before else DROPPED if not char.isalpha() else None
-            found: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, out) in paths.items():
-                if dropped is not None:
-                    found[a, b] = min(found.get((a, b), (np.inf, "")), (cost + dropped, out))
+            found = {} if dropped is None else {key: (cost + dropped, trace) for key, (cost, trace) in paths.items()}
+            for key, (cost, trace) in paths.items():
                 for letter, extra in readings:
-                    c = int(symbols(letter)[0])
-                    total = cost + extra + float(self.costs[a, b, c])
-                    if total < found.get((b, c), (np.inf, ""))[0]:
-                        found[b, c] = total, out + letter
+                    if isinstance(key, str):
+                        new, total = key + letter, cost + extra
+                        if new not in self.begun:
+                            continue
+                    else:
+                        c = codes[letter]
+                        new, total = (key[1], c), cost + extra + float(self.costs[key[0], key[1], c])
+                    if new not in found or total < found[new][0]:
+                        found[new] = total, (trace, letter)
+            if not one:
+                ends = [(self._ended(key, cost), trace) for key, (cost, trace) in found.items() if key not in (start, beginning)]
+                cost, trace = min(ends, key=lambda end: end[0], default=(np.inf, None))
+                if start not in found or cost < found[start][0]:
+                    found[start] = found[beginning] = cost, (trace, " ")
             paths, before = found, char
-        return min((cost + float(self.costs[a, b, 0]), out) for (a, b), (cost, out) in paths.items())[1]
+        trace = min(paths.items(), key=lambda path: self._ended(path[0], path[1][0]))[1][1] if one else paths[start][1]
+        out = []
+        while trace:
+            trace, letter = trace
+            out.append(letter)
+        return "".join(reversed(out)).split()
+
+    def _ended(self, key: tuple[int, int] | str, cost: float) -> float:
+        return cost + (self.known.get(key, np.inf) if isinstance(key, str) else float(self.costs[key[0], key[1], 0]))
 
     def words(self, token: str) -> list[str]:
         """The plain words of a run of characters without white space, in lower case."""
@@ -119,38 +152,6 @@ class Restorer:
             return run
         return self.divide(letters)
 
-    def divide(self, letters: list[str]) -> list[str]:
-        """The cheapest words for letters that stand alone; behind each of them a word may end or go on."""
-        codes = {c: int(symbols(c)[0]) for char in {*letters} for c in (char, *LOOKALIKES.get(char, ""))}
-        # For each word begun: cost up to it and of the channel, cost of its letters, last two symbols, words before.
-        paths = {"": (0.0, 0.0, 0, 0, None)}
-        last = ""
-        for char in letters:
-            readings = [(char, 0.0)] if char.isalpha() else [(c, REPLACED) for c in LOOKALIKES.get(char, "")]
-            dropped = REPEATED if char == last else DROPPED if not char.isalpha() else None
-            found = {} if dropped is None else {w: (cost + dropped, *rest) for w, (cost, *rest) in paths.items()}
-            for word, (cost, own, a, b, words) in paths.items():
-                for letter, extra in readings:
-                    c, held = codes[letter], found.get(word + letter)
-                    path = cost + extra, own + float(self.costs[a, b, c]), b, c, words
-                    if held is None or path[0] + path[1] < held[0] + held[1]:
-                        found[word + letter] = path
-            likely = sorted(found, key=lambda w: found[w][0] + min(found[w][1], self.known.get(w, np.inf)))[:MOST_PATHS]
-            paths = {w: found[w] for w in likely}
-            ends = [(self._ended(w, paths[w]), w) for w in likely if w]
-            if ends and (best := min(ends))[0] < sum(paths.get("", (np.inf, 0.0))[:2]):
-                paths[""] = best[0], 0.0, 0, 0, (paths[best[1]][4], best[1])
-            last = char
-        out, rest = [], paths[""][4]
-        while rest:
-            rest, word = rest
-            out.append(word)
-        return out[::-1]
-
-    def _ended(self, word: str, path: tuple) -> float:
-        cost, own, a, b, _ = path
-        return cost + min(own + float(self.costs[a, b, 0]), self.known.get(word, np.inf))
-
     def restore(self, text: str | None) -> list[str]:
         """The plain words of a whole text, in lower case."""
         return [w for token in self.tokens(text) for w in self.words(token)]

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from panelspark.llm import contamination, language, metric_search, near_duplicates, packing, quality, repeated_passages, token_files, toxicity, url_filter
+from panelspark.llm import contamination, language, metric_search, near_duplicates, packing, quality, repeated_passages, repetition, token_files, toxicity, url_filter
 from panelspark.llm.components import connected
 from panelspark.llm.tokens import Encoder, vocabulary_path
 
@@ -230,6 +231,80 @@ def test_benchmark_items_are_found(spark):
         assert texts[r.doc_id][r.start : r.end].lower().split() == items[r.item_id][1].lower().split()
 
 
+def test_every_later_line_goes(spark):
+    rng = random.Random(12)
+    signs = ["漢字文", "仮名", "한국어", "ka", "lo mi", "x"]
+    lines = ["".join(rng.choices(signs, k=rng.randint(1, 9))) for _ in range(60)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 12))) for _ in range(80)]
+    last = {3, 0, 40}
+    for late in (set(), last):
+        order = sorted(range(len(texts)), key=lambda i: (i in late, i))
+        seen, expected = set(), {}
+        for i in order:
+            kept = []
+            for line in texts[i].split("\n"):
+                if line not in seen:
+                    kept.append(line)
+                seen.add(line)
+            expected[i] = kept if texts[i] else [""]
+        table = docs(spark, texts)
+        found = repeated_passages.repeated_passages(table, last=spark.createDataFrame([(i,) for i in late], "doc_id long"))
+        kept = {r.doc_id: r.text for r in repeated_passages.cut_passages(table, found).collect()}
+        assert {i: [line for line in t.split("\n") if line] for i, t in kept.items()} == {i: [x for x in e if x] for i, e in expected.items()}
+        assert repeated_passages.repeated_passages(table, least_chars=10_000).count() == 0
+
+
+@pytest.mark.parametrize("text", ["a" * 400_000, "." * 400_000, "1" * 400_000, "a." * 200_000, "$" * 400_000, "a " * 200_000, "\n" * 400_000, "ab1" * 130_000, "é" * 400_000], ids=lambda t: t[:3])
+def test_long_runs_take_time_in_proportion(text):
+    restorer = toxicity.Restorer(toxicity._triples(["a plain text"]).astype(float), {"a": 0.1})
+    index = contamination.ItemIndex([(1, prose(30))])
+    started = time.process_time()
+    restorer.restore(text)
+    list(repeated_passages.units(text))
+    list(index.matches([text]))
+    quality.statistics(text)
+    repetition.measure(text.encode())
+    assert time.process_time() - started < 60  # with the square of the length it would be hours
+
+
+def test_spaced_letters_have_the_cheapest_reading():
+    rng = random.Random(2)
+    known = {"ka": 0.01, "kalo": 0.002, "lomi": 0.003, "o": 0.01}
+    restorer = toxicity.Restorer(toxicity._triples([prose(300)]).astype(float), known)
+
+    def price(word):
+        codes = [0, 0, *(int(toxicity.symbols(c)[0]) for c in word), 0]
+        own = sum(float(restorer.costs[codes[i], codes[i + 1], codes[i + 2]]) for i in range(len(codes) - 2))
+        return min(own, -np.log(known[word]) if word in known else np.inf)
+
+    def readings(letters):
+        options = [[(c, 0.0)] if c.isalpha() else [(x, toxicity.REPLACED) for x in toxicity.LOOKALIKES[c]] for c in letters]
+        for at, own in enumerate(options):
+            if not letters[at].isalpha() or at and letters[at] == letters[at - 1]:
+                own.append(("", toxicity.REPEATED if at and letters[at] == letters[at - 1] else toxicity.DROPPED))
+        return itertools.product(*options)
+
+    for _ in range(40):
+        letters = rng.choices("kalomi01", k=6)
+        best = np.inf
+        for reading in readings(letters):
+            text, channel = "".join(c for c, _ in reading), sum(p for _, p in reading)
+            for cuts in itertools.product([False, True], repeat=max(0, len(text) - 1)):
+                words = "".join(c + " " * cut for c, cut in zip(text, [*cuts, False], strict=False)).split()
+                best = min(best, channel + sum(map(price, words)))
+        found = restorer.divide(letters)
+        text = "".join(found)
+        channel = min((sum(p for _, p in r) for r in readings(letters) if "".join(c for c, _ in r) == text), default=np.inf)
+        assert channel + sum(map(price, found)) == pytest.approx(best)
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Xylo"), (2, "blue xylo"), (3, "xylo blue"), (4, "blue")], "item_id long, text string")
+    texts = ["a xylo, Blue", "xylo", "blue", "Blue.\nXylo", None, "", "ablue xylophone"]
+    rows = contamination.contaminated(docs(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 1), (0, 3), (0, 4), (1, 1), (2, 4), (3, 1), (3, 2), (3, 4)]
+
+
 def test_edited_benchmark_items_are_found():
     rng = random.Random(10)
     word = lambda: f"w{rng.randrange(3000)}"
