@@ -34,6 +34,31 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(kept["decontamination"])
 
 
+def test_a_passage_outlives_its_first_document(spark, tmp_path):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices(["ka", "lo", "mi", "ter", "un"], k=3)) for _ in range(n))
+    item, passage, body = prose(30), prose(80), prose(900)
+    runs = ["z" * 300_000, "." * 300_000, "7" * 300_000, "漢" * 100_000]
+    texts = [item + "\n" + passage, prose(60) + "\n" + passage, item + " " + body, body, *runs]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = queries.table(spark, str(tmp_path), "documents")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert set(kept) == {1, 3, 4, 5, 6, 7} and kept[1].endswith(passage) and kept[3] == body
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == set(kept)
+
+
+def test_no_documents(spark, tmp_path):
+    for name, schema in {"documents": "doc_id long, text string", "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None), (1, None)], [(900, 1), (901, 0)], [(0, 1), (1, 1)]])
 def test_labels_that_teach_nothing_drop_no_document(spark, tmp_path, labels):
     docs = spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string")
