@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import parse_period, parse_value
-from panelspark.sources.pages import field, number_text, record_array
+from panelspark.sources.pages import allow_repeated_keys, field, numbers_as_text, record_array
 
 KEY = ["entity_id", "metric_id", "period"]
 ORDER = ["fetched_at", "page_id", "pos"]
@@ -67,14 +67,18 @@ def fetched_metric_pages(indicator_pages: DataFrame, metric_config: DataFrame) -
     return indicator_pages.join(fetched, "metric_id", "left_semi")
 
 
-def observation_records(indicator_pages: DataFrame, metric_config: DataFrame) -> DataFrame:
+def observation_records(indicator_pages: DataFrame, metric_config: DataFrame, periods: tuple[int, int] | None = None) -> DataFrame:
     """Every record of every well-formed page of a fetched metric, as text.
 
+    With ``periods`` only records of these years, both included, are taken; those
+    whose period is no whole number are then left out.
+
     Columns: page_id, fetch_id, fetched_at, pos, entity_id, entity_name,
     metric_id, metric_name, period, value. ``value`` is the JSON number as
     written or the JSON string's content; nothing is trimmed or parsed.
     """
-    pages = fetched_metric_pages(indicator_pages, metric_config)
+    pages = allow_repeated_keys(fetched_metric_pages(indicator_pages, metric_config))
+    body = numbers_as_text(F.col("body"), ("date", "value"))
 
     def flatten(r, i):
         return F.struct(
@@ -83,15 +87,14 @@ def observation_records(indicator_pages: DataFrame, metric_config: DataFrame) ->
             field(r, "$.country.value").alias("entity_name"),
             field(r, "$.indicator.id").alias("metric_id"),
             field(r, "$.indicator.value").alias("metric_name"),
-            number_text(r, "$.date").alias("period"),
-            number_text(r, "$.value").alias("value"),
+            field(r, "$.date").alias("period"),
+            field(r, "$.value").alias("value"),
         )
 
     # Fields are extracted inside the array transform, before the explode, so a
     # later filter on them reads generator outputs instead of re-extracting.
-    return pages.select(
-        "page_id", "fetch_id", "fetched_at", F.inline(F.transform(record_array(F.col("body")), flatten))
-    )
+    records = pages.select("page_id", "fetch_id", "fetched_at", F.inline(F.transform(record_array(body), flatten)))
+    return records if periods is None else records.where(parse_period(F.col("period")).between(*periods))
 
 
 def enrich(records: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ is an array of record objects. Each page is parsed on its own with
 ``try_parse_json`` into a VARIANT, so a malformed page yields no records and
 raises no error, and one bad page never affects another.
 
-VARIANT keeps the digits of a JSON number exactly (``from_json`` re-renders
-numbers through a double, turning ``4773034708.1761`` into
-``4.7730347081761E9``); only the trailing zeros of an integral decimal are
-dropped, and those are restored from the variant's type.
+A repeated key keeps its last value, as most JSON readers have it. Numbers that
+must stay as they were written are put in quotes before the page is parsed,
+because every JSON parser of Spark's turns ``12.50`` into ``12.5``.
 """
 
 from __future__ import annotations
@@ -20,6 +19,21 @@ from pyspark.sql import functions as F
 BAD_REASONS = ("not_json", "not_paged", "no_records")
 
 
+def allow_repeated_keys(pages: DataFrame) -> DataFrame:
+    """``pages``, whose session from now on takes JSON objects with a repeated key for valid."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return pages
+
+
+def numbers_as_text(body: Column, keys: tuple[str, ...]) -> Column:
+    """A JSON text in which the numbers of some keys are strings of the same characters.
+
+    Inside a string a quote is escaped, so a quoted key followed by a colon is always a key.
+    """
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+    return F.regexp_replace(body, rf'"({"|".join(keys)})"\s*:\s*({number})(?=\s*[,}}])', '"$1":"$2"')
+
+
 def _parsed(body: Column) -> Column:
     return F.try_parse_json(body)
 
@@ -45,7 +59,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(_second(v).isNull(), F.lit("not_paged"))
         .when(_records(v).isNull(), F.lit("no_records"))
     )
-    return pages.withColumn("_v", _parsed(F.col("body"))).withColumn("reason", reason)
+    return allow_repeated_keys(pages).withColumn("_v", _parsed(F.col("body"))).withColumn("reason", reason)
 
 
 def classify_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
@@ -72,7 +86,7 @@ def page_records(pages: DataFrame, keep: list[str]) -> DataFrame:
     Output: ``keep`` columns, ``pos`` (1-based position in the page) and ``rec``
     (the record as a VARIANT). Malformed pages contribute no rows.
     """
-    return pages.select(
+    return allow_repeated_keys(pages).select(
         *keep, F.posexplode(_records(_parsed(F.col("body")))).alias("_pos0", "rec")
     ).select(*keep, (F.col("_pos0") + 1).cast("int").alias("pos"), "rec")
 
@@ -81,15 +95,3 @@ def field(rec: Column, path: str) -> Column:
     """A record leaf as text (NULL when missing or JSON null)."""
     return F.try_variant_get(rec, path, "string")
 
-
-def number_text(rec: Column, path: str) -> Column:
-    """A leaf as the text it was written with.
-
-    Strings keep their content; numbers keep their digits. VARIANT stores an
-    integral decimal such as ``63017301618.0`` with scale 0, so the ``.0`` that
-    distinguishes it from the integer ``63017301618`` is restored from the type.
-    """
-    raw = F.try_variant_get(rec, path, "variant")
-    text = F.try_variant_get(rec, path, "string")
-    integral_decimal = F.schema_of_variant(raw).rlike(r"^DECIMAL\([0-9]+,0\)$")
-    return F.when(integral_decimal, F.concat(text, F.lit(".0"))).otherwise(text)
