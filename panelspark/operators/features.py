@@ -78,10 +78,3 @@ def derive_ratio_metric(
             ratio(F.col("_num"), F.col("_den")).alias("value"),
         )
     )
-
-
-def featured_panel(clean: DataFrame) -> DataFrame:
-    """The clean panel in the nine published columns plus the derived per-capita rows."""
-    return clean.select(*FEATURED_COLUMNS).unionByName(
-        derive_ratio_metric(clean).select(*FEATURED_COLUMNS)
-    )

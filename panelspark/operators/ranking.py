@@ -10,6 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from panelspark.plans.outputs import run_dir
 
 
 def _order(by: str, descending: bool, tiebreak: Sequence[str]) -> list[Column]:
@@ -75,23 +78,21 @@ def extremes(
     )
 
 
-def number_rows(df: DataFrame, block: str, order: Sequence[str], name: str = "Nr") -> DataFrame:
-    """Global row numbers 1..n ordered by ``block`` then ``order``, without a global window.
+def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """``df`` with ``name``, the row numbers 1..n in ``order``, which must have no ties.
 
-    Rows are numbered within each block (one task per block), and each block
-    is offset by the count of rows in earlier blocks. Only the per-block counts,
-    one row per block, pass through a single-partition window.
+    Rows are sorted in ranges and numbered within each, and each range is
+    offset by the rows of those before it. So no task sorts more than a range.
+    The ranges are stored first: sampled anew, their borders might move.
     """
-    w = Window.partitionBy(block).orderBy(*[F.col(c).asc() for c in order])
-    counts = df.groupBy(block).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        block,
-        (F.sum("_n").over(Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"),
-    ).fillna(0, subset=["_off"])
-    return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .join(offsets, block, "inner")
-        .withColumn(name, (F.col("_off") + F.col("_rn")).cast("int"))
-        .drop("_rn", "_off")
-    )
+    spark = df.sparkSession
+    path = run_dir(spark, "numbered")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)  # the range, then 33 bits for the place in it
+    stored = spark.read.schema(StructType([*df.schema.fields, StructField("_place", LongType())])).parquet(path)
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy(part.alias("_part")).count()  # one row for each range
+    offsets = counts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return stored.withColumn("_part", part).join(offsets, "_part").select(*df.columns, place.alias(name))

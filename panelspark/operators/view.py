@@ -196,9 +196,9 @@ def detail_table(view: DataFrame, sel: Selection, units: DataFrame, catalog: Dat
     rows = with_scaled(sel.apply(view), units).join(
         catalog.select("metric_id", "metric_name", "metric_label"), ["metric_id", "metric_name"], "left"
     )
-    numbered = number_rows(rows, "period", ["entity_label", "entity_id"])
+    numbered = number_rows(rows, ["period", "entity_label", "entity_id"], "Nr")
     return numbered.select(
-        "Nr",
+        F.col("Nr").cast("int").alias("Nr"),
         F.col("entity_label").alias("Land"),
         F.col("metric_label").alias("Indikator"),
         F.col("period").alias("Jahr"),

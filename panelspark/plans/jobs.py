@@ -8,7 +8,9 @@ which also cuts the lineage for whoever consumes the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import catalog as cat
@@ -24,12 +26,15 @@ from panelspark.operators import star as st
 from panelspark.operators import view as vw
 from panelspark.operators.quarantine import bad_pages_of, completeness_of
 from panelspark.operators.ranking import extremes, top_k, top_k_per_group
+from panelspark.operators.view import Selection
 from panelspark.plans.merge import (
+    Star,
     backfill_periods,
     current_version,
     merge_history,
     merge_star,
     publish_star,
+    replace_star,
     upsert_latest,
     with_empty_codes,
 )
@@ -39,6 +44,8 @@ from panelspark.sources.csv import read_csv, write_csv
 from panelspark.sources.tables import Tables
 
 K = 10
+#: What the dashboard shows at first: population, the whole period range, every region and tier, all entities.
+DEFAULT = Selection()
 #: Inclusive range of the periods that every fetch asks for.
 FETCHED_PERIODS = (2000, 2026)
 
@@ -156,13 +163,13 @@ def recent_years_backfill(spark: SparkSession, root: str, lo: int = 2022, hi: in
     stored = p.clean
     if current is not None:
         stored = with_empty_codes(spark.read.schema(p.clean.schema).parquet(current), ["metric_id"])
-    return backfill_periods(stored, p.valid, p.tables.entity_labels, lo, hi, base)
+    return backfill_periods(stored, p.clean, p.valid, p.tables.entity_labels, lo, hi, base)
 
 
 def catalog_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned catalog attributes, merged into the stored history."""
-    history = cat.catalog_history(Tables(spark, root).country_pages)
-    return merge_history(history, output_dir(spark, "catalog_history", root))
+    pages = Tables(spark, root).country_pages
+    return merge_history(cat.catalog_history(pages), pages, output_dir(spark, "catalog_history", root))
 
 
 # Reports -------------------------------------------------------------------
@@ -252,56 +259,72 @@ def period_bounds(spark: SparkSession, root: str) -> DataFrame:
     return vw.period_bounds(Panel(spark, root).view)
 
 
-def overview_counts(spark: SparkSession, root: str) -> DataFrame:
-    p = Panel(spark, root)
-    return vw.overview_counts(p.view, p.default_selection())
+def overview_counts(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Numbers of entities, metrics and periods for a selection."""
+    return vw.overview_counts(Panel(spark, root).view, selection)
 
 
-def log_scale_ok(spark: SparkSession, root: str) -> DataFrame:
-    p = Panel(spark, root)
-    return vw.log_scale_ok(p.view, p.default_selection())
+def log_scale_ok(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Whether the selected values can be drawn on a log scale."""
+    return vw.log_scale_ok(Panel(spark, root).view, selection)
 
 
-def export_selection(spark: SparkSession, root: str) -> DataFrame:
-    """Selected rows, unscaled; written as a UTF-8 CSV file with header."""
-    p = Panel(spark, root)
-    rows = materialize(vw.export_rows(p.view, p.default_selection()), output_dir(spark, "export_rows", root))
-    write_csv(rows.coalesce(1), output_dir(spark, "export_selection_csv", root))
+def _download(p: Panel, selection: Selection, rows_path: str, csv_path: str) -> DataFrame:
+    """Selected rows, also written as CSV in as many files as Spark has parts of them."""
+    rows = materialize(vw.export_rows(p.view, selection), rows_path)
+    write_csv(rows, csv_path)
     return rows
 
 
-def detail_table(spark: SparkSession, root: str) -> DataFrame:
-    p = Panel(spark, root)
-    return vw.detail_table(p.view, p.default_selection(), p.units, p.metric_catalog)
+def export_selection(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Selected rows, unscaled; also written as UTF-8 CSV files with header."""
+    paths = (output_dir(spark, name, root) for name in ("export_rows", "export_selection_csv"))
+    return _download(Panel(spark, root), selection, *paths)
 
 
-def ranked_extremes(spark: SparkSession, root: str) -> DataFrame:
-    """Top and bottom ten of the selection at the view's latest period, entity list ignored."""
+def detail_table(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Selected rows as the dashboard lists them, numbered by period and entity."""
     p = Panel(spark, root)
-    rows = p.default_selection().apply(p.view, use_entities=False).where(F.col("period") == p.latest)
+    return vw.detail_table(p.view, selection, p.units, p.metric_catalog)
+
+
+def _extremes(p: Panel, selection: Selection) -> DataFrame:
+    rows = selection.apply(p.view, use_entities=False).where(F.col("period") == p.latest)
     ranked = vw.with_scaled(extremes(rows, "value", K), p.units)
     return ranked.select("side", "position", "entity_id", "entity_label", "value", "value_scaled", "unit")
 
 
-def top_movers_history(spark: SparkSession, root: str) -> DataFrame:
-    p = Panel(spark, root)
-    rows = p.default_selection().apply(p.view)
-    changes = chg.period_change(rows, ["entity_id"])
+def ranked_extremes(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Top and bottom ten of the selection at the view's latest period, entity list ignored."""
+    return _extremes(Panel(spark, root), selection)
+
+
+def _movers(p: Panel, selection: Selection) -> DataFrame:
+    changes = chg.period_change(selection.apply(p.view), ["entity_id"])
     return chg.top_movers(changes, K).select("entity_id", "entity_label", "period", "prev_period", "change_pct")
 
 
-def start_end_comparison(spark: SparkSession, root: str) -> DataFrame:
-    p = Panel(spark, root)
-    rows = p.default_selection().apply(p.view)
+def top_movers_history(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """All changes of the ten entities that rose most in the last selected period."""
+    return _movers(Panel(spark, root), selection)
+
+
+def _start_end(p: Panel, selection: Selection) -> DataFrame:
+    rows = selection.apply(p.view)
     labels = rows.groupBy("entity_id").agg(F.min("entity_label").alias("entity_label"))
     ends = chg.start_end(rows).join(labels, "entity_id", "left")
-    best = top_k(ends.withColumn("metric_id", F.lit(p.default_selection().metric)), "delta", K)
+    best = top_k(ends.withColumn("metric_id", F.lit(selection.metric)), "delta", K)
     scaled = vw.with_scaled(best, p.units, ("v_start", "v_end"))
     return scaled.select(
         "position", "entity_id", "entity_label", "v_start", "v_end", "delta", "v_start_scaled", "v_end_scaled"
     )
 
 
+def start_end_comparison(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """The ten entities whose value rose most from the first to the last selected period."""
+    return _start_end(Panel(spark, root), selection)
+
+
 def _leaders(p: Panel) -> DataFrame:
     return sh.region_leader(p.view, p.latest)
 
@@ -310,23 +333,25 @@ def region_leader(spark: SparkSession, root: str) -> DataFrame:
     return _leaders(Panel(spark, root))
 
 
-def region_share(spark: SparkSession, root: str) -> DataFrame:
-    """Each selected region's share of the selection's latest-period total."""
-    p = Panel(spark, root)
-    sel = p.default_selection()
-    rows = vw.with_scaled(sel.apply(p.view).where(F.col("period") == p.latest), p.units)
+def _region_share(p: Panel, selection: Selection) -> DataFrame:
+    rows = vw.with_scaled(selection.apply(p.view).where(F.col("period") == p.latest), p.units)
     totals = sh.region_totals(rows, ["region_label"])
-    if sel.regions is None:
+    if selection.regions is None:
         region_list = p.view.where(F.col("region_label").isNotNull()).select("region_label").distinct()
     else:
-        region_list = spark.createDataFrame([(r,) for r in dict.fromkeys(sel.regions)], "region_label string")
+        region_list = p.spark.createDataFrame([(r,) for r in dict.fromkeys(selection.regions)], "region_label string")
     table = sh.region_share_table(region_list, totals, _leaders(p))
     return table.select(
         "position", "region_label", "total", "share_pct", "display", "bar_value", "has_data", "leader_label"
     )
 
 
-def region_share_history(spark: SparkSession, root: str) -> DataFrame:
+def region_share(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
+    """Each selected region's share of the selection's latest-period total."""
+    return _region_share(Panel(spark, root), selection)
+
+
+def region_share_history(spark: SparkSession, root: str, selection: Selection = DEFAULT) -> DataFrame:
     """Each region's share of the selection's total in every selected period, for a trend of shares.
 
     Totals add scaled values exactly as in the latest-period shares; a period
@@ -334,11 +359,46 @@ def region_share_history(spark: SparkSession, root: str) -> DataFrame:
     in a period is absent from it.
     """
     p = Panel(spark, root)
-    rows = vw.with_scaled(p.default_selection().apply(p.view), p.units)
+    rows = vw.with_scaled(selection.apply(p.view), p.units)
     totals = sh.region_totals(rows, ["period", "region_label"])
     return sh.shares_of_grand(totals, ["period"]).select("period", "region_label", "rows", "total", "share_pct")
 
 
+#: Output of the richer half of the world since 2010, as an example of a selection.
+RICHER_OUTPUT = Selection(metric=feat.OUTPUT, lo=2010, hi=2026, tiers=("Hohes Einkommen", "Oberes mittleres Einkommen"))
+
+
+def dashboard_page(spark: SparkSession, root: str, selection: Selection = RICHER_OUTPUT) -> DataFrame:
+    """Every point of every chart for one selection: chart, item, label, period, value.
+
+    The page's folder also gets the headline counts (``counts``), whether a log
+    scale fits (``log_scale``), the data table (``table``) and the selected rows
+    (``rows``, and as CSV in ``download``).
+    """
+    p = Panel(spark, root)
+    folder = output_dir(spark, "dashboard_page", root)
+    materialize(vw.overview_counts(p.view, selection), f"{folder}/counts")
+    materialize(vw.log_scale_ok(p.view, selection), f"{folder}/log_scale")
+    materialize(vw.detail_table(p.view, selection, p.units, p.metric_catalog), f"{folder}/table")
+    rows = _download(p, selection, f"{folder}/rows", f"{folder}/download")
+
+    def points(found: DataFrame, chart: str | Column, item: str, label: str, period: str | Column, value: str) -> DataFrame:
+        chart = F.lit(chart) if isinstance(chart, str) else chart
+        period = F.col(period) if isinstance(period, str) else period
+        return found.select(chart.alias("chart"), F.col(item).alias("item"), F.col(label).alias("label"), period.alias("period"), F.col(value).alias("value"))
+
+    entity = ("entity_id", "entity_label")
+    ends = _start_end(p, selection)
+    charts = [
+        points(_extremes(p, selection), F.col("side"), *entity, p.latest, "value_scaled"),
+        points(_region_share(p, selection), "share", "region_label", "region_label", p.latest, "bar_value"),
+        points(_movers(p, selection), "change", *entity, "period", "change_pct"),
+        points(ends, "start", *entity, rows.agg(F.min("period")).scalar(), "v_start_scaled"),
+        points(ends, "end", *entity, rows.agg(F.max("period")).scalar(), "v_end_scaled"),
+    ]
+    return materialize(reduce(DataFrame.unionByName, charts), f"{folder}/charts")
+
+
 # Whole-view analytics ----------------------------------------------------------
 
 
@@ -512,16 +572,24 @@ def _star(p: Panel) -> tuple[DataFrame, DataFrame, DataFrame]:
     return entities, metrics, facts
 
 
+def _published(spark: SparkSession, root: str) -> Star:
+    """The star, built and audited anew; it replaces the published one if it passes."""
+    return replace_star(Panel(spark, root).featured_full, output_dir(spark, "star", root))[0]
+
+
 def star_entities(spark: SparkSession, root: str) -> DataFrame:
-    return _star(Panel(spark, root))[0]
+    """The entity dimension of a newly published star."""
+    return _published(spark, root).entities
 
 
 def star_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _star(Panel(spark, root))[1]
+    """The metric dimension of a newly published star."""
+    return _published(spark, root).metrics
 
 
 def star_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _star(Panel(spark, root))[2]
+    """The facts of a newly published star, stored by metric."""
+    return _published(spark, root).facts
 
 
 def star_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from panelspark.sources.tables import if_present
 
 
 def _last_commit(spark: SparkSession, base: str):
-    commits = if_present(lambda: spark.read.schema("number bigint, name string").parquet(f"{base}/_commits"))
+    commits = if_present(lambda: spark.read.schema("number bigint, name string, star string").parquet(f"{base}/_commits"))
     return None if commits is None else commits.orderBy(F.desc("number"), F.desc("name")).first()
 
 
@@ -32,11 +32,11 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return f"{base}/{last.name}" if last else None
 
 
-def record_commit(spark: SparkSession, base: str, name: str) -> None:
-    """Make the complete version folder ``name`` under ``base`` the current one."""
+def record_commit(spark: SparkSession, base: str, name: str, star: str | None = None) -> None:
+    """Make the complete version folder ``name`` under ``base`` the current one, and with it the version ``star`` of its star."""
     last = _last_commit(spark, base)
     record = spark.range(1, numPartitions=1).select(
-        F.lit(last.number + 1 if last else 1).cast("bigint").alias("number"), F.lit(name).alias("name")
+        F.lit(last.number + 1 if last else 1).cast("bigint").alias("number"), F.lit(name).alias("name"), F.lit(star).cast("string").alias("star")
     )
     record.write.mode("append").parquet(f"{base}/_commits")
 
@@ -94,18 +94,22 @@ def upsert_latest(latest: DataFrame, base: str) -> DataFrame:
     return commit_version(merged, base, ["metric_id"]).select(*latest.columns)
 
 
-def merge_history(history: DataFrame, base: str) -> DataFrame:
+def merge_history(history: DataFrame, landed: DataFrame, base: str) -> DataFrame:
     """Merge new catalog versions into the stored history.
 
-    Versions are keyed by (entity_id, valid_from). Stored versions are kept
-    unless a newly computed one replaces them, new ones are added, and validity ends and ``is_current`` are recomputed
-    per entity over the union, with repeated unchanged versions collapsed.
+    ``history`` tells all about the fetches that are still landed, whose pages'
+    times are in ``landed`` (fetched_at); a late page may have undone a version
+    there. So stored versions are kept only where they come from fetches that
+    are gone. Validity ends and ``is_current`` are recomputed per entity over the
+    union, with repeated unchanged versions collapsed.
     """
     spark = history.sparkSession
     stored_path = current_version(spark, base)
     rows = history.withColumn("_new", F.lit(1))
     if stored_path is not None:
         stored = spark.read.parquet(stored_path).select(*history.columns)
+        times = landed.select(F.col("fetched_at").alias("valid_from")).distinct()
+        stored = stored.join(times, "valid_from", "left_anti").select(*history.columns)
         rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
     attrs = ["iso3", "name", "region", "tier", "is_sovereign"]
     rows = rows.groupBy("entity_id", "valid_from").agg(
@@ -125,18 +129,20 @@ def merge_history(history: DataFrame, base: str) -> DataFrame:
     return commit_version(merged, base)
 
 
-def backfill_periods(stored: DataFrame, valid: DataFrame, entity_labels: DataFrame, lo: int, hi: int, base: str) -> DataFrame:
+def backfill_periods(stored: DataFrame, clean: DataFrame, valid: DataFrame, entity_labels: DataFrame, lo: int, hi: int, base: str) -> DataFrame:
     """Bring the periods ``lo``..``hi`` of a stored panel up to the newest valid rows.
 
-    Rows of other periods stay as they are. Inside the range a stored key
-    without a newly computed row is kept. The result becomes the current
-    version under ``base`` only once it is complete.
+    The result has the keys of ``clean``. Outside the range a stored row stays as
+    it is, and keys that the store lacks, because they landed later, come from
+    ``clean``. The result becomes the current version under ``base`` only once it
+    is complete.
     """
     inside = F.col("period").between(lo, hi)
     newest = obs.clean_panel(valid.where(inside), entity_labels, last=True)
-    kept = stored.where(inside).join(newest.select(*obs.KEY), obs.KEY, "left_anti").select(*newest.columns)
-    panel = stored.where(~inside).select(*newest.columns).unionByName(kept).unionByName(newest)
-    return commit_version(panel, base, ["metric_id"])
+    earlier = clean.where(~inside).select(*newest.columns)
+    kept = stored.where(~inside).join(earlier.select(*obs.KEY), obs.KEY, "left_semi").select(*newest.columns)
+    added = earlier.join(stored.select(*obs.KEY), obs.KEY, "left_anti").select(*newest.columns)
+    return commit_version(kept.unionByName(added).unionByName(newest), base, ["metric_id"])
 
 
 class Star(NamedTuple):
@@ -147,10 +153,29 @@ class Star(NamedTuple):
     facts: DataFrame
 
 
+def _star_at(spark: SparkSession, path: str) -> Star:
+    entities, metrics, facts = (spark.read.parquet(f"{path}/{t}") for t in Star._fields)
+    # Partition folders give keys back in the type Spark infers.
+    facts = facts.withColumn("metric_key", F.col("metric_key").cast("bigint"))
+    return Star(entities, metrics, facts.select("entity_key", "metric_key", "period", "value"))
+
+
 def read_star(spark: SparkSession, base: str) -> Star | None:
     """The published star under ``base``, all tables from one load; None before the first."""
     current = current_version(spark, base)
-    return None if current is None else Star(*(spark.read.parquet(f"{current}/{t}") for t in Star._fields))
+    return None if current is None else _star_at(spark, current)
+
+
+def star_of_refresh(spark: SparkSession, dest: str) -> Star | None:
+    """The star that belongs to the current refresh under ``dest``; None if none has passed its audit yet."""
+    name = star_version(spark, dest)
+    return None if name is None else _star_at(spark, f"{dest}/star/{name}")
+
+
+def star_version(spark: SparkSession, dest: str) -> str | None:
+    """The version of the star that the last commit under ``dest`` names."""
+    last = _last_commit(spark, dest)
+    return last.star if last else None
 
 
 def stage_star(featured_full: DataFrame, base: str) -> tuple[Star, str, bool]:
@@ -167,11 +192,17 @@ def stage_star(featured_full: DataFrame, base: str) -> tuple[Star, str, bool]:
     return Star(entities, metrics, facts), name, passed
 
 
-def publish_star(featured_full: DataFrame, base: str) -> DataFrame:
-    """Replace the published star by a new one if that passes its audit; table_name, row_count, published."""
+def replace_star(featured_full: DataFrame, base: str) -> tuple[Star, bool]:
+    """A new star, which replaces the published one under ``base`` if it passes its audit; and whether it does."""
     star, name, passed = stage_star(featured_full, base)
     if passed:
         record_commit(featured_full.sparkSession, base, name)
+    return star, passed
+
+
+def publish_star(featured_full: DataFrame, base: str) -> DataFrame:
+    """Replace the published star by a new one if that passes its audit; table_name, row_count, published."""
+    star, passed = replace_star(featured_full, base)
     counts = [
         table.agg(F.lit(label).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.lit(passed).alias("published"))
         for label, table in zip(("countries", "indicators", "facts"), star, strict=True)
@@ -203,8 +234,7 @@ def merge_star(featured_full: DataFrame, base: str) -> Star:
     if old:
         key = ["entity_key", "metric_key", "period"]
         earlier = old.facts.join(facts.select(*key), key, "left_anti").select(*facts.columns)
-        # Partition folders give keys back in the type Spark infers.
-        facts = facts.unionByName(earlier.withColumn("metric_key", F.col("metric_key").cast("bigint")))
+        facts = facts.unionByName(earlier)
     facts = written(facts, f"{base}/{name}/facts", ["metric_key"])
     record_commit(spark, base, name)
     return Star(entities, metrics, facts)

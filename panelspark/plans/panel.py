@@ -35,10 +35,11 @@ PERIOD_RANGE = default_period_range(datetime.date(2027, 1, 1))
 
 
 def _code_digest() -> str:
-    """Digest of the library's source, so a stage stored by other code is never reused."""
+    """Digest of the source that stages depend on, so a stage stored by other code is never reused."""
     root = Path(__file__).resolve().parent.parent
     h = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
+    parts = ("functions", "operators", "plans", "sources")
+    for path in sorted(p for part in parts for p in (root / part).rglob("*.py")):
         h.update(path.relative_to(root).as_posix().encode("utf-8"))
         h.update(path.read_bytes())
     return h.hexdigest()

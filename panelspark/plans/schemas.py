@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
 
@@ -29,19 +26,3 @@ FEATURED_SCHEMA = _s(
     ("period", IntegerType()),
     ("value", DoubleType()),
 )
-
-CLEAN_SCHEMA = _s(
-    ("entity_id", StringType()),
-    ("entity_name", StringType()),
-    ("entity_label", StringType()),
-    ("region", StringType()),
-    ("tier", StringType()),
-    ("is_sovereign", BooleanType()),
-    ("metric_id", StringType()),
-    ("metric_name", StringType()),
-    ("period", IntegerType()),
-    ("value", DoubleType()),
-    ("fetched_at", TimestampNTZType()),
-    ("page_id", LongType()),
-    ("pos", IntegerType()),
-)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelspark.plans import jobs
@@ -75,15 +77,15 @@ def test_merges_into_stored_tables_are_idempotent(spark, data_dir):
 
 
 def test_refresh_writes_every_output_and_reruns_identically(spark, data_dir, tmp_path):
-    from panelspark.plans.merge import current_version
+    from panelspark.plans.merge import current_version, star_version
     from panelspark.plans.refresh import run_refresh
 
     root = os.path.join(data_dir, "sf0.001")
     dest = str(tmp_path / "refresh")
     first = sorted(map(repr, run_refresh(spark, root, dest).collect()))
-    run1, star1 = current_version(spark, dest), current_version(spark, f"{dest}/star")
+    run1, star1 = current_version(spark, dest), f"{dest}/star/{star_version(spark, dest)}"
     second = sorted(map(repr, run_refresh(spark, root, dest).collect()))
-    run2, star2 = current_version(spark, dest), current_version(spark, f"{dest}/star")
+    run2, star2 = current_version(spark, dest), f"{dest}/star/{star_version(spark, dest)}"
     assert first == second and run1 != run2 and star1 != star2
     parts = ["entity_catalog", "featured_panel", "reports/top_population", "reports/top_per_capita",
              "reports/growth_top", "reports/growth_bottom"]
@@ -95,3 +97,21 @@ def test_refresh_writes_every_output_and_reruns_identically(spark, data_dir, tmp
         assert a == b, part
     assert spark.read.option("header", "true").csv(f"{run2}/raw_snapshot_csv").count() > 0
     assert spark.read.option("header", "true").csv(f"{run2}/featured_snapshot_csv").count() == len(first)
+
+
+def test_a_refresh_that_stops_before_its_commit_changes_nothing(spark, data_dir, tmp_path, monkeypatch):
+    from panelspark.plans import merge, refresh
+
+    root, dest = os.path.join(data_dir, "sf0.001"), str(tmp_path / "refresh")
+    state = lambda: (merge.current_version(spark, dest), merge.star_version(spark, dest))
+    refresh.run_refresh(spark, root, dest)
+    before, facts = state(), merge.star_of_refresh(spark, dest).facts.count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "record_commit", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.run_refresh(spark, root, dest)
+    assert state() == before and None not in before
+    assert merge.star_of_refresh(spark, dest).facts.count() == facts > 0
