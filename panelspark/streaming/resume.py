@@ -9,7 +9,7 @@ its pages are selected again and the reduction is rewritten; a page processed
 twice counts once, because the panel is the per-key ``min`` over all runs'
 reductions, and ``min`` is idempotent and independent of run order. A
 late-landing page whose fetched_at precedes rows already kept therefore
-replaces them.
+replaces them. Old runs are compacted into a base table.
 """
 
 from __future__ import annotations
@@ -19,12 +19,21 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import observations as obs
 from panelspark.sources.tables import if_present
+from panelspark.streaming.store import BatchStore
 
 
 def _mark_path(state: str) -> str:
     return f"{state}/_mark"
 
 
+def _runs(spark: SparkSession, state: str) -> BatchStore:
+    schema = (
+        "entity_id string, metric_id string, period int, fetched_at timestamp_ntz, page_id bigint, pos int, "
+        "entity_name string, metric_name string, value double, fetch_id bigint"
+    )
+    return BatchStore(spark, f"{state}/runs", schema, lambda rows: obs.pick_per_key(rows, payload=obs.MEASURED), "upto string")
+
+
 def committed_mark(spark: SparkSession, state: str):
     """The landed_at mark of the last committed run, or None before the first run."""
     marks = if_present(lambda: spark.read.parquet(_mark_path(state)))
@@ -52,13 +61,14 @@ def run_increment(
     batch = new.where(F.col("landed_at") <= F.lit(upper))
     reduced = obs.pick_per_key(obs.valid_rows(obs.observation_records(batch, metric_config)), payload=obs.MEASURED)
     tag = upper.strftime("%Y%m%dT%H%M%S%f")
-    reduced.write.mode("overwrite").parquet(f"{state}/runs/upto={tag}")
+    runs = _runs(spark, state)
+    runs.write(reduced, tag)
     spark.createDataFrame([(upper,)], "mark timestamp_ntz").write.mode("append").parquet(_mark_path(state))
+    runs.compact()
     return True
 
 
 def read_resumed_panel(spark: SparkSession, state: str, catalog: DataFrame, entity_labels: DataFrame) -> DataFrame:
     """The panel built so far: per key the first valid row over all committed runs, with the catalog as it is now."""
-    runs = spark.read.parquet(f"{state}/runs").drop("upto")
-    current = obs.pick_per_key(runs, payload=obs.MEASURED)
+    current = _runs(spark, state).read()
     return obs.localize(obs.enrich(current, catalog), entity_labels).select(*obs.CLEAN_COLUMNS)

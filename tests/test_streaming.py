@@ -15,6 +15,7 @@ from panelspark.operators import catalog as cat
 from panelspark.operators import observations as obs
 from panelspark.streaming import panels as sp
 from panelspark.streaming import resume as rs
+from panelspark.streaming.store import BatchStore
 
 N_FILES = 4
 
@@ -61,6 +62,7 @@ def test_stream_clean_and_latest_panels_survive_restart(spark, src, tmp_path):
             _land(paths, upto, landing)
             pages = sp.read_landing(spark, landing, files_per_batch=1)
             sp.maintain_panel(sp.valid_stream(pages, cfg), store, ckpt, last)
+            sp._panel_store(spark, store, last).compact(most=0)
         got = sp.read_panel(spark, store, catalog, labels, last)
         pages_all = spark.read.parquet(f"{src}/indicator_pages.parquet")
         valid = obs.valid_rows(obs.enrich(obs.observation_records(pages_all, cfg), catalog))
@@ -113,3 +115,23 @@ def test_resumed_runs_equal_one_batch_build(spark, src, tmp_path):
     got = rs.read_resumed_panel(spark, state, catalog, labels)
     want = obs.clean_panel(obs.valid_rows(obs.enrich(obs.observation_records(pages, cfg), catalog)), labels)
     assert _sorted(got) == _sorted(want.select(*got.columns))
+
+
+@pytest.mark.parametrize("number", ["epoch int", "upto string"])
+def test_compacted_batches_are_read_no_more(spark, tmp_path, number):
+    merge = lambda rows: rows.groupBy("key").agg(F.min("value").alias("value"))
+    store = BatchStore(spark, str(tmp_path / "store"), "key int, value int", merge, number)
+    batch = lambda *rows: spark.createDataFrame(rows, "key int, value int")
+    read = lambda: {r.key: r.value for r in store.read().collect()}
+    assert read() == {} and not store.compact()
+    for n in range(1, 7):
+        store.write(batch((n % 3, 10 - n), (9, n)), n)
+    expected = {0: 4, 1: 6, 2: 5, 9: 1}
+    assert read() == expected and not store.compact(most=6)
+    assert store.compact(most=5) and read() == expected
+    store.write(batch((0, -5)), 1)  # no reader looks at an old batch
+    assert read() == expected
+    store.write(batch((1, 0), (7, 7)), 7)
+    store.write(batch((1, 2), (8, 8)), 7)  # the batch is repeated after a stop
+    assert read() == expected | {1: 2, 8: 8}
+    assert store.compact(most=0) and not store.compact(most=0) and read() == expected | {1: 2, 8: 8}
