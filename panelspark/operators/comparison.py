@@ -7,7 +7,11 @@ metrics and fetches grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.features import OUTPUT, PER_CAPITA, POPULATION
@@ -60,6 +64,19 @@ def wealth_links(view: DataFrame) -> DataFrame:
     return sums.select(*group, "entities", F.round(corr, 6).alias("rank_corr"))
 
 
+def _latest_values(rows: DataFrame) -> DataFrame:
+    """Every entity's value at its own latest period of each metric."""
+    return rows.groupBy("metric_id", "entity_id").agg(F.max(F.struct("period", "value"))["value"].alias("value"))
+
+
+def _levels(latest: DataFrame) -> DataFrame:
+    """The share of a metric's entities below each one; those with an equal value count half, itself included."""
+    metric = Window.partitionBy("metric_id")
+    equal = F.count(F.lit(1)).over(Window.partitionBy("metric_id", "value"))
+    level = (2 * (F.rank().over(metric.orderBy("value")) - 1) + equal) / (2 * F.count(F.lit(1)).over(metric))
+    return latest.select("metric_id", "entity_id", level.alias("level"))
+
+
 def entity_peers(view: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` entities most similar to each one over the metrics that both have.
 
@@ -67,11 +84,7 @@ def entity_peers(view: DataFrame, k: int = 10) -> DataFrame:
     latest values, so metrics of any scale compare. Each pair of entities is
     compared once; partial averages leave one row per pair and task to shuffle.
     """
-    latest = view.groupBy("metric_id", "entity_id").agg(F.max(F.struct("period", "value"))["value"].alias("value"))
-    metric = Window.partitionBy("metric_id")
-    equal = F.count(F.lit(1)).over(Window.partitionBy("metric_id", "value"))
-    level = (2 * (F.rank().over(metric.orderBy("value")) - 1) + equal) / (2 * F.count(F.lit(1)).over(metric))
-    levels = latest.select("metric_id", "entity_id", level.alias("level"))
+    levels = _levels(_latest_values(view))
     a = levels.select("metric_id", F.col("entity_id").alias("a"), F.col("level").alias("_a"))
     b = levels.select("metric_id", F.col("entity_id").alias("b"), F.col("level").alias("_b"))
     pairs = (
@@ -87,3 +100,81 @@ def entity_peers(view: DataFrame, k: int = 10) -> DataFrame:
         candidates.where("2 * shared >= _own"), ["entity_id"], "distance", k, descending=False, tiebreak=["peer_id"]
     )
     return best.select("entity_id", "position", "peer_id", "shared", "distance")
+
+
+def world_inequality(view: DataFrame, metric_config: DataFrame) -> DataFrame:
+    """How unequally each counted or money quantity is spread over people, by period.
+
+    Everyone in an entity is taken to have the same. ``gini`` comes from one pass
+    over the entities by value per head instead of all their pairs; ``between``
+    is the part of ``theil`` that remains if everyone in a region has the same.
+    """
+    group = ["metric_id", "period"]
+    spread = metric_config.where(F.col("fetched") & F.col("kind").isin("count", "money")).select("metric_id")
+    people = view.where((F.col("metric_id") == POPULATION) & (F.col("value") > 0))
+    rows = (
+        view.where((F.col("metric_id") != POPULATION) & (F.col("value") >= 0))
+        .join(spread, "metric_id", "left_semi")
+        .join(people.select("entity_id", "period", F.col("value").alias("_people")), ["entity_id", "period"])
+    )
+    world = Window.partitionBy(*group)
+    shares = rows.withColumn("_all", F.sum("value").over(world)).where("_all > 0").select(
+        *group,
+        "entity_id",
+        "region_label",
+        (F.col("value") / F.col("_all")).alias("v"),
+        (F.col("_people") / F.sum("_people").over(world)).alias("p"),
+    )
+    poorer = world.orderBy(F.try_divide("v", "p"), "entity_id").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = F.col("v") * F.sum("p").over(poorer) - F.col("p") * F.sum("v").over(poorer)
+    theil = F.when(F.col("v") > 0, F.col("v") * F.ln(F.try_divide("v", "p"))).otherwise(0.0)
+    regions = (
+        shares.withColumn("gap", F.coalesce(gaps, F.lit(0.0)))
+        .groupBy(*group, "region_label")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("gap").alias("gap"), F.sum(theil).alias("theil"), F.sum("v").alias("v"), F.sum("p").alias("p"))
+    )
+    # Adding 0.0 turns a rounded -0.0 into 0.0.
+    return regions.groupBy(*group).agg(
+        F.sum("n").alias("entities"),
+        *((F.round(F.sum(c), 9) + 0.0).alias(name) for c, name in ((F.col("gap"), "gini"), (F.col("theil"), "theil"), (theil, "between"))),
+    )
+
+
+def development_levels(clean: DataFrame, metric_config: DataFrame) -> DataFrame:
+    """Every entity's level in each configured metric, from -0.5 to 0.5; counts and money are taken per head.
+
+    A figure is the latest value, or the latest one with a population where it is taken per head.
+    """
+    config = metric_config.where(F.col("metric_id") != POPULATION).select("metric_id", F.col("kind").isin("count", "money").alias("_per_head"))
+    people = clean.where((F.col("metric_id") == POPULATION) & (F.col("value") > 0))
+    rows = clean.join(config, "metric_id").join(
+        people.select("entity_id", "period", F.col("value").alias("_people")), ["entity_id", "period"], "left"
+    )
+    figure = F.when(F.col("_per_head"), F.col("value") / F.col("_people")).otherwise(F.col("value"))
+    figures = rows.withColumn("value", figure).where("value is not null")
+    return _levels(_latest_values(figures)).withColumn("level", F.col("level") - 0.5)
+
+
+def development_index(levels: DataFrame, metrics: list[str], upward: str = OUTPUT) -> DataFrame:
+    """One score from 0 to 100 per entity, along the first principal component of its levels.
+
+    The levels of a metric average 0, and a missing one counts as 0, so they are
+    centred. ``upward`` is the metric that rises with the score. ``metrics``
+    comes from the configuration and has an entry for each column of the component.
+    """
+    columns = [f"m{i}" for i in range(len(metrics))]
+    wide = levels.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("metrics"),
+        *(F.coalesce(F.max(F.when(F.col("metric_id") == m, F.col("level"))), F.lit(0.0)).alias(c) for m, c in zip(metrics, columns, strict=True)),
+    )
+    if len(wide.take(2)) < 2:  # a component needs two rows
+        return wide.select("entity_id", "metrics", F.lit(0.0).alias("score"))
+    vectors = wide.select("entity_id", "metrics", array_to_vector(F.array(*columns)).alias("levels"))
+    weights = PCA(k=1, inputCol="levels", outputCol="component").fit(vectors).pc.toArray()[:, 0]
+    raw = reduce(Column.__add__, (F.col(c) * float(w) for c, w in zip(columns, weights, strict=True)))
+    scored = wide.withColumn("raw", raw)
+    along = F.col(columns[metrics.index(upward)]) if upward in metrics else F.lit(0.0)
+    ends = scored.agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"), F.sum(F.col("raw") * along).alias("along")).first()
+    start, end = (ends.hi, ends.lo) if ends.along < 0 else (ends.lo, ends.hi)
+    score = (F.col("raw") - start) / (end - start) * 100 if start != end else F.lit(0.0)
+    return scored.select("entity_id", "metrics", score.alias("score"))

@@ -15,9 +15,9 @@ from panelspark.sources.pages import classify_pages
 BAD_COLUMNS = ["source", "page_id", "fetch_id", "metric_id", "fetched_at", "reason"]
 
 
-def page_summaries(pages: DataFrame, metric_col) -> DataFrame:
-    """One narrow row per distinct landed page: ids, page number, reason and response meta."""
-    keep = ["page_id", "fetch_id", metric_col.alias("metric_id"), "fetched_at", "page"]
+def page_summaries(pages: DataFrame, metric_col, *more: str) -> DataFrame:
+    """One narrow row per distinct landed page: ids, page number, ``more`` columns, reason and response meta."""
+    keep = ["page_id", "fetch_id", metric_col.alias("metric_id"), "fetched_at", "page", *more]
     return classify_pages(pages, keep).dropDuplicates(["page_id"])
 
 
@@ -65,3 +65,42 @@ def completeness_of(pages: DataFrame) -> DataFrame:
         "records_landed",
         "complete",
     )
+
+
+def download_plan(pages: DataFrame, metric_config: DataFrame, date_range: str, per_page: int = 20000) -> DataFrame:
+    """The state of every page that each configured metric's newest fetch of ``date_range`` promised.
+
+    All pages that are not ``landed`` have to be requested. A metric without a
+    usable answer starts at page 1 with ``per_page`` records a page.
+    """
+    ok = F.col("reason").isNull()
+    asked = pages.where(F.col("date_range") == date_range)
+    fetches = asked.groupBy("metric_id", "fetch_id").agg(
+        F.min("fetched_at").alias("_at"),
+        F.max(F.when(ok, F.col("meta_pages"))).alias("_pages"),
+        F.max(F.when(ok, F.col("meta_per_page"))).alias("_size"),
+    )
+    newest = fetches.groupBy("metric_id").agg(F.max(F.struct("_at", "fetch_id", "_pages", "_size")).alias("_f"))
+    promised = F.col("_f._pages")
+    numbers = (
+        F.when(promised.isNull(), F.array(F.lit(1)))
+        .when(promised >= 1, F.sequence(F.lit(1), promised))
+        .otherwise(F.array().cast("array<int>"))
+    )
+    size = F.when(promised.isNotNull(), F.col("_f._size"))
+    wanted = (
+        metric_config.where("fetched")
+        .select("metric_id")
+        .join(newest, "metric_id", "left")
+        .select(
+            "metric_id",
+            F.col("_f.fetch_id").alias("fetch_id"),
+            F.explode(numbers).alias("page"),
+            F.coalesce(size, F.lit(per_page)).alias("per_page"),
+        )
+    )
+    seen = asked.groupBy("metric_id", "fetch_id", "page").agg(F.bool_or(ok).alias("_ok"))
+    state = F.when(F.col("_ok"), "landed").when(~F.col("_ok"), "malformed").otherwise("missing")
+    return wanted.join(seen, ["metric_id", "fetch_id", "page"], "left").select(
+        "metric_id", "page", "per_page", state.alias("state")
+    )

@@ -17,14 +17,18 @@ VIEW_COLUMNS = [*FEATURED_COLUMNS, "region_label", "tier_label"]
 DEFAULT_UNIT = "Wert"
 
 
-def analysis_view(featured: DataFrame, translations: DataFrame) -> DataFrame:
-    """Featured rows with a value, plus German region and tier labels."""
-    v = featured.where(F.col("value").isNotNull())
-    v = translate(v, translations, "region", "region", "region_label")
+def with_labels(featured: DataFrame, translations: DataFrame) -> DataFrame:
+    """Featured rows plus German region and tier labels."""
+    v = translate(featured, translations, "region", "region", "region_label")
     v = translate(v, translations, "tier", "tier", "tier_label")
     return v.select(*VIEW_COLUMNS)
 
 
+def analysis_view(featured: DataFrame, translations: DataFrame) -> DataFrame:
+    """Featured rows with a value, plus German region and tier labels."""
+    return with_labels(featured.where(F.col("value").isNotNull()), translations)
+
+
 def latest_period(df: DataFrame) -> Column:
     """The greatest period of ``df`` as a scalar subquery (evaluated once, no join)."""
     return df.agg(F.max("period")).scalar()

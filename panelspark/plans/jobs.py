@@ -24,7 +24,9 @@ from panelspark.operators import series as sr
 from panelspark.operators import shares as sh
 from panelspark.operators import star as st
 from panelspark.operators import view as vw
+from panelspark.operators.projection import metric_projection as project_series
 from panelspark.operators.quarantine import bad_pages_of, completeness_of
+from panelspark.operators.quarantine import download_plan as plan_download
 from panelspark.operators.ranking import extremes, top_k, top_k_per_group
 from panelspark.operators.view import Selection
 from panelspark.plans.merge import (
@@ -122,6 +124,12 @@ def fetch_completeness(spark: SparkSession, root: str) -> DataFrame:
     return completeness_of(Panel(spark, root).indicator_page_summaries)
 
 
+def download_plan(spark: SparkSession, root: str, periods: tuple[int, int] = FETCHED_PERIODS) -> DataFrame:
+    """What the next download of a period range has to request: every page that has not landed."""
+    p = Panel(spark, root)
+    return plan_download(p.indicator_page_summaries, p.tables.metric_config, "{}:{}".format(*periods))
+
+
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return obs.duplicate_keys(Panel(spark, root).valid)
 
@@ -155,6 +163,11 @@ def value_history(spark: SparkSession, root: str) -> DataFrame:
     return sr.value_history(p.valid, p.tables.indicator_pages)
 
 
+def metric_projection(spark: SparkSession, root: str, base_year: int = 2021) -> DataFrame:
+    """Every series projected over the five years after ``base_year``, with a range for 80% of cases."""
+    return project_series(Panel(spark, root).clean, base_year)
+
+
 def recent_years_backfill(spark: SparkSession, root: str, lo: int = 2022, hi: int = 2026) -> DataFrame:
     """The stored clean panel with the periods ``lo``..``hi`` brought up to the newest fetches."""
     p = Panel(spark, root)
@@ -465,6 +478,21 @@ def entity_peers(spark: SparkSession, root: str) -> DataFrame:
     return cmp.entity_peers(Panel(spark, root).view, K)
 
 
+def world_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """How unequally counted and money quantities are spread over the world's people, by period."""
+    p = Panel(spark, root)
+    return cmp.world_inequality(p.view, p.tables.metric_config)
+
+
+def development_index(spark: SparkSession, root: str) -> DataFrame:
+    """One development score per entity from all configured metrics."""
+    p = Panel(spark, root)
+    config = p.tables.metric_config
+    levels = materialize(cmp.development_levels(p.clean, config), output_dir(spark, "development_levels", root))
+    metrics = [r.metric_id for r in config.select("metric_id").orderBy("metric_id").collect() if r.metric_id != feat.POPULATION]
+    return cmp.development_index(levels, metrics)
+
+
 def metric_coverage(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     n_catalog = p.catalog.agg(F.count(F.lit(1))).scalar()
@@ -557,6 +585,13 @@ def request_downloads(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def request_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, how many of the values it showed have been revised, added or withdrawn since."""
+    p = Panel(spark, root)
+    history = sr.value_history(p.valid, p.tables.indicator_pages)
+    return rq.request_revisions(_resolved(p), history.unionByName(sr.ratio_history(history)), p.latest_labelled)
+
+
 def request_metric_popularity(spark: SparkSession, root: str) -> DataFrame:
     return rq.request_metric_popularity(Tables(spark, root).view_requests)
 

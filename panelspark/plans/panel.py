@@ -26,7 +26,7 @@ from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
 
 # Bumped whenever the stored stages change meaning, so older stores are not reused.
-STAGE_VERSION = "stages-4"
+STAGE_VERSION = "stages-5"
 
 # Inclusive period range of the configured fetch: 2000 to the last completed year as
 # of the start of 2027, after the fetches of 2026. Fixed rather than read from the
@@ -105,7 +105,7 @@ class Panel:
         """One narrow row per distinct metric page (reason, meta), stored once per input state."""
         return self.stored(
             "indicator_page_summaries",
-            lambda: quarantine.page_summaries(self.tables.indicator_pages, F.col("metric_id")),
+            lambda: quarantine.page_summaries(self.tables.indicator_pages, F.col("metric_id"), "date_range"),
         )
 
     @cached_property
@@ -188,6 +188,13 @@ class Panel:
     def view(self) -> DataFrame:
         return vw.analysis_view(self.featured, self.tables.translations)
 
+    @cached_property
+    def latest_labelled(self) -> DataFrame:
+        """The last valid values and the metric derived from them, labelled; derived rows without a value included."""
+        latest = self.latest_clean.select(*obs.CLEAN_COLUMNS)
+        featured = latest.select(*feat.FEATURED_COLUMNS).unionByName(feat.derive_ratio_metric(latest))
+        return vw.with_labels(featured, self.tables.translations)
+
     @cached_property
     def units(self) -> DataFrame:
         return vw.metric_units(self.view, self.tables.metric_config)

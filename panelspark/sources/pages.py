@@ -65,7 +65,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def classify_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per landed row: ``keep`` columns, ``reason`` and the page meta.
 
-    ``meta_pages`` and ``meta_total`` are read from the first array element of
+    ``meta_pages``, ``meta_per_page`` and ``meta_total`` are read from the first array element of
     well-formed pages; ``n_records`` is the length of the record array.
     """
     parsed = parse_pages(pages)
@@ -75,6 +75,7 @@ def classify_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
         *keep,
         "reason",
         F.when(ok, F.try_variant_get(v, "$[0].pages", "int")).alias("meta_pages"),
+        F.when(ok, F.try_variant_get(v, "$[0].per_page", "int")).alias("meta_per_page"),
         F.when(ok, F.try_variant_get(v, "$[0].total", "bigint")).alias("meta_total"),
         F.when(ok, F.size(_records(v))).alias("n_records"),
     )
