@@ -15,10 +15,14 @@ from panelspark.sources.pages import classify_pages
 BAD_COLUMNS = ["source", "page_id", "fetch_id", "metric_id", "fetched_at", "reason"]
 
 
+def summarized(pages: DataFrame, metric_col, *more: str) -> DataFrame:
+    """One narrow row per landed row: ids, page number, ``more`` columns, reason and response meta."""
+    return classify_pages(pages, ["page_id", "fetch_id", metric_col.alias("metric_id"), "fetched_at", "page", *more])
+
+
 def page_summaries(pages: DataFrame, metric_col, *more: str) -> DataFrame:
-    """One narrow row per distinct landed page: ids, page number, ``more`` columns, reason and response meta."""
-    keep = ["page_id", "fetch_id", metric_col.alias("metric_id"), "fetched_at", "page", *more]
-    return classify_pages(pages, keep).dropDuplicates(["page_id"])
+    """One narrow row per distinct landed page."""
+    return summarized(pages, metric_col, *more).dropDuplicates(["page_id"])
 
 
 def bad_pages_of(country: DataFrame, indicator: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+from collections.abc import Callable
+from functools import cached_property, reduce
 from pathlib import Path
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from panelspark.operators import features as feat
 from panelspark.operators import observations as obs
 from panelspark.operators import quarantine
 from panelspark.operators import view as vw
+from panelspark.plans.landed import FILE, listed_files, parsed_once
 from panelspark.plans.merge import commit_version, current_version, with_empty_codes
 from panelspark.plans.outputs import state_dir
 from panelspark.sources.tables import Tables
@@ -54,24 +56,23 @@ class Panel:
 
     # Ingest -------------------------------------------------------------
 
+    def _digest(self, *names: str) -> str:
+        """Digest of the files of some tables (path, size, modification time) and the build version."""
+        files = reduce(DataFrame.unionByName, (listed_files(self.spark, f"{self.tables.root}/{name}.parquet") for name in names))
+        # Two sums of differently seeded hashes stand for the whole list, however long it is.
+        hashes = (F.sum(F.xxhash64(F.lit(seed), *FILE).cast("decimal(38,0)")) for seed in (1, 2))
+        state = files.agg(F.count(F.lit(1)), *hashes).first()
+        return hashlib.sha1("\n".join([STAGE_VERSION, _code_digest(), *map(str, state)]).encode("utf-8")).hexdigest()[:16]
+
     @cached_property
     def fingerprint(self) -> str:
-        """Digest of the input files (path, size, modification time) and the build version.
+        """A stored stage is reused only while this is the same, so while every input file is unchanged."""
+        return self._digest("country_pages", "indicator_pages", "metric_config", "entity_labels")
 
-        A stored stage is reused only while every input file is unchanged.
-        """
-        meta = None
-        for name in ("country_pages", "indicator_pages", "metric_config", "entity_labels"):
-            # One row per file (listing only; the content column is never read).
-            m = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .load(f"{self.tables.root}/{name}.parquet")
-                .select("path", "length", "modificationTime")
-            )
-            meta = m if meta is None else meta.unionByName(m)
-        files = sorted(repr(tuple(r)) for r in meta.collect())
-        return hashlib.sha1("\n".join([STAGE_VERSION, _code_digest(), *files]).encode("utf-8")).hexdigest()[:16]
+    def _parsed(self, table: str, name: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``parse`` makes of a landing table's pages; a refresh parses the pages of new files only."""
+        base = f"{state_dir(self.spark, 'parsed', self.tables.root)}/{self._digest('metric_config')}/{name}"
+        return parsed_once(self.spark, f"{self.tables.root}/{table}.parquet", base, parse)
 
     def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """A stage written once as Parquet under the shared folder and read back.
@@ -94,35 +95,25 @@ class Panel:
 
     @cached_property
     def country_page_summaries(self) -> DataFrame:
-        """One narrow row per distinct catalog page (reason, meta), stored once per input state."""
-        return self.stored(
-            "country_page_summaries",
-            lambda: quarantine.page_summaries(self.tables.country_pages, F.lit(None).cast("string")),
+        """One narrow row per distinct catalog page (reason, meta)."""
+        return self._parsed(
+            "country_pages", "country_page_summaries", lambda pages: quarantine.summarized(pages, F.lit(None).cast("string"))
         )
 
     @cached_property
     def indicator_page_summaries(self) -> DataFrame:
-        """One narrow row per distinct metric page (reason, meta), stored once per input state."""
-        return self.stored(
-            "indicator_page_summaries",
-            lambda: quarantine.page_summaries(self.tables.indicator_pages, F.col("metric_id"), "date_range"),
+        """One narrow row per distinct metric page (reason, meta)."""
+        return self._parsed(
+            "indicator_pages", "indicator_page_summaries", lambda pages: quarantine.summarized(pages, F.col("metric_id"), "date_range")
         )
 
     @cached_property
     def records(self) -> DataFrame:
-        """Every record of every well-formed page, as text, re-delivered copies removed.
-
-        Parsed from JSON once per input state; the copies are dropped on the
-        narrow record rows while the stage is stored, so later jobs read
-        unique (page_id, pos) rows without another shuffle.
-        """
+        """Every record of every well-formed page, as text, re-delivered copies removed."""
         cols = ["page_id", "fetch_id", "fetched_at", "pos", "entity_id", "entity_name",
                 "metric_id", "metric_name", "period", "value"]
-        return self.stored(
-            "records",
-            lambda: obs.observation_records(self.tables.indicator_pages, self.tables.metric_config)
-            .dropDuplicates(["page_id", "pos"]),
-        ).select(*cols)
+        config = self.tables.metric_config
+        return self._parsed("indicator_pages", "records", lambda pages: obs.observation_records(pages, config)).select(*cols)
 
     @cached_property
     def enriched(self) -> DataFrame:
