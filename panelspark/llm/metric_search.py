@@ -6,6 +6,10 @@ node above. For a query q, no vector x below a router r scores more than
 ``q.r + |q| * radius``, and the stored distance to the parent gives such a
 bound for a node or a vector before any product with it is computed. Nodes are
 visited in the order of their bounds until none can still reach the k best.
+
+Trees hold neighbours, so vectors that form clusters leave most trees unread.
+Vectors spread evenly over many dimensions leave none: every ball then reaches
+every query, and the search compares nearly all pairs of queries and vectors.
 """
 
 from __future__ import annotations
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.staging import stored
 
-TREE_SCHEMA = """tree long, size int, ids binary, points binary, distances binary, nodes binary"""
-BLOCK_SCHEMA = "size int, block long, query_ids binary, queries binary"
+TREE_SCHEMA = "size int, cell int, part long, ids binary, points binary, distances binary, nodes binary"
+BLOCK_SCHEMA = "size int, cell int, query_ids binary, queries binary, least binary"
 
 #: A node: its router's place, its range of vectors, its range of child nodes (none: a leaf), radius, distance to the parent's router.
 NODE = np.dtype([("router", "<i4"), ("start", "<i4"), ("stop", "<i4"), ("child", "<i4"), ("children", "<i4"), ("radius", "<f8"), ("up", "<f8")])
@@ -90,7 +94,23 @@ def best_first(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, points:
     return best
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 1024, per_block: int = 512, page: int = 256) -> DataFrame:
+def _nearest(points: np.ndarray, routers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each point's nearest router, and the distance to it."""
+    chunks = [points[i : i + 2048] for i in range(0, len(points), 2048)]
+    place = np.concatenate([((routers**2).sum(1) - 2 * (c @ routers.T)).argmin(1) for c in chunks])
+    return place, np.linalg.norm(points - routers[place], axis=1)
+
+
+def in_reach(queries: np.ndarray, least: np.ndarray, routers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Which balls (columns) may hold a vector that scores ``least`` for a query (rows); a negative radius marks an empty one."""
+    scores, reach = queries @ routers.T, np.linalg.norm(queries, axis=1)[:, None] * radii.clip(0)
+    slack = 1e-6 + 1e-12 * (np.abs(scores) + reach)  # rounding must not cut a bound short
+    return (scores + reach + slack >= least[:, None]) & (radii >= 0)
+
+
+def top_products(
+    vectors: DataFrame, queries: DataFrame, k: int, per_tree: int = 1024, per_block: int = 512, page: int = 256, most_cells: int = 1024
+) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers as
@@ -99,24 +119,49 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int =
     those of its own vec_id, and has fewer rows if there are fewer. Of rows that
     share a vec_id one counts. Rows with a null vec_id, vector or component, or
     with one that isn't finite, take no part. Other columns are ignored.
+
+    At most ``most_cells`` vectors, drawn by the hash of their ids, are the top
+    routers; each vector belongs to the cell of the nearest one, and a cell has
+    as many trees as it needs. A query first searches its own cell. What it
+    finds there tells which other cells can still matter.
     """
-    vectors, queries = (_usable(x) for x in (vectors, queries))
-    n_trees = max(1, -(-vectors.count() // per_tree))
+    vectors, queries = (_usable(x).dropDuplicates(["vec_id"]) for x in (vectors, queries))
+    vectors = stored(vectors, "vectors")
+    n_cells = min(most_cells, max(1, -(-vectors.count() // per_tree)))
     n_blocks = max(1, -(-queries.count() // per_block))
+    drawn: dict[int, list] = {}
+    for row in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_cells).collect():
+        drawn.setdefault(len(row.vector), []).append(row.vector)
+    routers = {size: np.unique(np.array(rows), axis=0) for size, rows in drawn.items()}
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, rows in frame.groupby(frame["vector"].map(len)):
+                # A length that no router has makes one cell.
+                cell, far = _nearest(np.stack(rows["vector"].to_numpy()), routers[size]) if size in routers else (0, 0.0)
+                yield rows.assign(size=size, cell=cell, far=far)
+
+    placed = "vec_id long, vector array<double>, size int, cell int, far double"
+    cell = ["size", "cell"]
+    members = stored(vectors.mapInPandas(place, placed), "members")
+    cells = members.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / per_tree).alias("parts"), F.max("far").alias("radius"))
+    cells = stored(cells, "cells")
+    radii = {size: np.full(len(r), -1.0) for size, r in routers.items()}
+    for row in cells.where(F.col("size").isin(list(routers))).collect():  # no more than there are routers
+        radii[row["size"]][row["cell"]] = row["radius"]
 
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id").drop_duplicates("vec_id")
+        rows = rows.sort_values("vec_id")
         points = np.stack(rows["vector"].to_numpy()).astype("<f8")
         order, distances, nodes = grow_tree(points, page)
         ids = rows["vec_id"].to_numpy("<i8")[order]
-        held = [rows["part"].iloc[0], points.shape[1], ids.tobytes(), points[order].tobytes(), distances.tobytes(), nodes.tobytes()]
-        return pd.DataFrame([held], columns=["tree", "size", "ids", "points", "distances", "nodes"])
+        held = [*rows[["size", "cell", "part"]].iloc[0], ids.tobytes(), points[order].tobytes(), distances.tobytes(), nodes.tobytes()]
+        return pd.DataFrame([held], columns=["size", "cell", "part", "ids", "points", "distances", "nodes"])
 
     def block(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id").drop_duplicates("vec_id")
         points = np.stack(rows["vector"].to_numpy()).astype("<f8")
-        held = [points.shape[1], rows["part"].iloc[0], rows["vec_id"].to_numpy("<i8").tobytes(), points.tobytes()]
-        return pd.DataFrame([held], columns=["size", "block", "query_ids", "queries"])
+        held = [*rows[cell].iloc[0], rows["vec_id"].to_numpy("<i8").tobytes(), points.tobytes(), rows["least"].to_numpy("<f8").tobytes()]
+        return pd.DataFrame([held], columns=[*cell, "query_ids", "queries", "least"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The k best scores of each query in the trees before: what is below them needs no visit.
@@ -127,24 +172,46 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, per_tree: int =
                     reached.clear()
                 size = row["size"]
                 held = [np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["points"], "<f8").reshape(-1, size), np.frombuffer(row["distances"]), np.frombuffer(row["nodes"], NODE)]
+                asked = [np.frombuffer(row["query_ids"], "<i8").tolist(), np.frombuffer(row["queries"], "<f8").reshape(-1, size), np.frombuffer(row["least"], "<f8").tolist()]
                 found = []
-                for own, query in zip(np.frombuffer(row["query_ids"], "<i8").tolist(), np.frombuffer(row["queries"], "<f8").reshape(-1, size), strict=True):
+                for own, query, least in zip(*asked, strict=True):
                     before = reached.get(own, [])
-                    best = best_first(query, own, k, *held, least=before[-1] if len(before) == k else -np.inf)
+                    best = best_first(query, own, k, *held, least=max(least, before[-1]) if len(before) == k else least)
                     reached[own] = heapq.nlargest(k, before + [s for s, _ in best])
                     found += [(own, -i, int(s)) for s, i in best]
                 columns = list(zip(*found, strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    size = F.size("vector").alias("size")
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("part")
-    trees = stored(vectors.select("vec_id", "vector", size, part(n_trees)).groupBy("size", "part").applyInPandas(tree, TREE_SCHEMA), "trees")
-    blocks = queries.select("vec_id", "vector", size, part(n_blocks)).groupBy("size", "part").applyInPandas(block, BLOCK_SCHEMA)
-    # Every block of queries meets every tree, by the tree's number.
-    blocks = blocks.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_trees - 1).cast("long"))))
-    found = trees.join(blocks, ["tree", "size"]).mapInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def others(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query with every other cell that may hold a vector scoring ``least``."""
+        for frame in frames:
+            for size, rows in frame[frame["size"].isin(list(routers))].groupby("size"):
+                points = np.stack(rows["vector"].to_numpy())
+                may = in_reach(points, rows["least"].to_numpy(), routers[size], radii[size])
+                may[np.arange(len(rows)), rows["cell"]] = False
+                for i in range(0, len(rows), 64):
+                    query, to = np.nonzero(may[i : i + 64])
+                    yield rows.iloc[i + query].assign(cell=to)
+
+    def searched(asked: DataFrame) -> DataFrame:
+        """The best of each query in the trees of the cells it is sent to."""
+        blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).groupBy(*cell, "block").applyInPandas(block, BLOCK_SCHEMA)
+        to = blocks.join(cells, cell).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts", "radius")
+        found = trees.join(to, [*cell, "part"]).mapInArrow(search, "query_id long, vec_id long, score long")
+        return best_of(found)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
+    trees = stored(members.join(cells, cell).select("vec_id", "vector", *cell, part).groupBy(*cell, "part").applyInPandas(tree, TREE_SCHEMA), "trees")
+    asked = stored(queries.mapInPandas(place, placed).drop("far").withColumn("least", F.lit(float("-inf"))), "queries")
+    home = stored(searched(asked), "home")
+    least = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("reached"))
+    further = asked.join(least, "vec_id", "left").withColumn("least", F.coalesce("reached", "least")).select(*asked.columns)
+    away = searched(further.mapInPandas(others, asked.schema))
+    return best_of(home.drop("rank").unionByName(away.drop("rank")))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

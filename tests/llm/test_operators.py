@@ -343,6 +343,25 @@ def test_greatest_products(spark):
     assert metric_search.top_products(table.limit(0), table.limit(0), k=5).count() == 0
 
 
+def test_far_clusters_are_out_of_reach(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    points = np.floor(centres[np.arange(2000) % 40] + rng.normal(size=(2000, 16)) * 5)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    found = metric_search.top_products(table, table.where("vec_id % 50 = 0"), k=5, per_tree=20).collect()
+    expected, fifth = [], []
+    for q in range(0, 2000, 50):
+        scores = points @ points[q]
+        best = [i for i in np.lexsort((np.arange(2000), -scores)) if i != q][:5]
+        expected += [(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)]
+        fifth.append(scores[best[-1]])
+    assert sorted(map(tuple, found)) == expected
+    radii = np.array([np.linalg.norm(points[c::40] - centres[c], axis=1).max() for c in range(40)])
+    assert metric_search.in_reach(points[::50], np.array(fifth), centres, radii).mean() < 0.1
+    assert not metric_search.in_reach(points[:1], np.array([-np.inf]), centres, radii - radii - 1).any()
+
+
 def test_urls(spark):
     blocked, allowed = ["net/", "example.com/de/", "both.org/"], ["example.net/en/", "both.org/"]
     cases = {
