@@ -25,7 +25,14 @@ def test_jobs_use_no_python_udfs(spark, data_dir):
 def test_metric_filter_prunes_the_stored_panel(spark, data_dir):
     p = Panel(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(p.clean.where(F.col("metric_id") == "SP.POP.TOTL"))
-    assert re.search(r"PartitionFilters: \[[^]]*metric_id[^]]*SP\.POP\.TOTL", plan), plan
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(metric_id,SP\.POP\.TOTL\)", plan), plan
+    # The filter skips parts of a file because each file is sorted by metric; metrics have no folders, so files don't grow in number with them.
+    places = p.clean.select("metric_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).collect()
+    files = {r.file for r in places}
+    for file in files:
+        metrics = [r.metric_id for r in sorted((r for r in places if r.file == file), key=lambda r: r.row)]
+        assert metrics == sorted(metrics)
+    assert not [file for file in files if "metric_id=" in file]
 
 
 def test_clean_panel_does_not_depend_on_partitioning(spark, data_dir):
