@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelspark.plans import jobs, landed
 from panelspark.plans.panel import Panel
+from panelspark.sources import pages as pg
 
 
 def test_only_new_files_are_parsed(spark, tmp_path, monkeypatch):
@@ -41,3 +42,21 @@ def test_panel_built_file_by_file_equals_a_full_build(spark, data_dir, tmp_path)
         Panel(spark, root).clean.count()
     for job in (jobs.clean_panel, jobs.raw_panel, jobs.bad_pages, jobs.fetch_completeness, jobs.download_plan):
         assert sorted(map(repr, job(spark, root).collect())) == sorted(map(repr, job(spark, source).collect())), job.__name__
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks_few_at_once(spark, tmp_path):
+    table = str(tmp_path / "pages.parquet")
+    # Random texts made up for the test; they don't shrink when packed.
+    rows = [(i, os.urandom(50_000).hex()) for i in range(80)]
+    spark.createDataFrame(rows, "page_id long, body string").coalesce(1).write.parquet(table)
+    before = spark.conf.get(pg._BATCH)
+
+    def parse(pages):
+        return pages.select("page_id", F.hash("body").alias("text"), F.spark_partition_id().alias("task"))
+
+    found = landed.parsed_once(spark, table, str(tmp_path / "state"), parse).collect()
+    assert sorted(r.page_id for r in found) == list(range(80))
+    assert len({r.task for r in found}) > 1
+    with pg.few_at_once(spark):
+        assert int(spark.conf.get(pg._BATCH)) == pg.PAGES_AT_ONCE
+    assert spark.conf.get(pg._BATCH) == before
