@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import observations as obs
+from panelspark.sources.pages import few_at_once, spread
 from panelspark.sources.tables import if_present
 from panelspark.streaming.store import BatchStore
 
@@ -59,10 +60,11 @@ def run_increment(
         if upper is None:
             return False
     batch = new.where(F.col("landed_at") <= F.lit(upper))
-    reduced = obs.pick_per_key(obs.valid_rows(obs.observation_records(batch, metric_config)), payload=obs.MEASURED)
+    reduced = obs.pick_per_key(obs.valid_rows(obs.observation_records(spread(batch), metric_config)), payload=obs.MEASURED)
     tag = upper.strftime("%Y%m%dT%H%M%S%f")
     runs = _runs(spark, state)
-    runs.write(reduced, tag)
+    with few_at_once(pages.sparkSession):
+        runs.write(reduced, tag)
     spark.createDataFrame([(upper,)], "mark timestamp_ntz").write.mode("append").parquet(_mark_path(state))
     runs.compact()
     return True
