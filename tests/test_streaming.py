@@ -135,3 +135,11 @@ def test_compacted_batches_are_read_no_more(spark, tmp_path, number):
     store.write(batch((1, 2), (8, 8)), 7)  # the batch is repeated after a stop
     assert read() == expected | {1: 2, 8: 8}
     assert store.compact(most=0) and not store.compact(most=0) and read() == expected | {1: 2, 8: 8}
+
+
+def test_panels_need_no_state_between_batches(spark, src, tmp_path):
+    pages = sp.read_landing(spark, f"{src}/indicator_pages.parquet")
+    valid = sp.valid_stream(pages, spark.read.parquet(f"{src}/metric_config.parquet"))
+    sp.maintain_panel(valid, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    assert os.path.exists(tmp_path / "checkpoint" / "commits")
+    assert not os.path.exists(tmp_path / "checkpoint" / "state")
