@@ -7,11 +7,8 @@ metrics and fetches grow.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.features import OUTPUT, PER_CAPITA, POPULATION
@@ -155,26 +152,29 @@ def development_levels(clean: DataFrame, metric_config: DataFrame) -> DataFrame:
     return _levels(_latest_values(figures)).withColumn("level", F.col("level") - 0.5)
 
 
-def development_index(levels: DataFrame, metrics: list[str], upward: str = OUTPUT) -> DataFrame:
+def development_index(levels: DataFrame, metrics: list[str] | None = None, upward: str = OUTPUT) -> DataFrame:
     """One score from 0 to 100 per entity, along the first principal component of its levels.
 
     The levels of a metric average 0, and a missing one counts as 0, so they are
-    centred. ``upward`` is the metric that rises with the score. ``metrics``
-    comes from the configuration and has an entry for each column of the component.
+    centred. ``upward`` is the metric that rises with the score. With ``metrics``
+    only these count. Entities stay few while metrics grow, so the component
+    comes from the products of entities, summed over all metrics.
     """
-    columns = [f"m{i}" for i in range(len(metrics))]
-    wide = levels.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("metrics"),
-        *(F.coalesce(F.max(F.when(F.col("metric_id") == m, F.col("level"))), F.lit(0.0)).alias(c) for m, c in zip(metrics, columns, strict=True)),
-    )
-    if len(wide.take(2)) < 2:  # a component needs two rows
-        return wide.select("entity_id", "metrics", F.lit(0.0).alias("score"))
-    vectors = wide.select("entity_id", "metrics", array_to_vector(F.array(*columns)).alias("levels"))
-    weights = PCA(k=1, inputCol="levels", outputCol="component").fit(vectors).pc.toArray()[:, 0]
-    raw = reduce(Column.__add__, (F.col(c) * float(w) for c, w in zip(columns, weights, strict=True)))
-    scored = wide.withColumn("raw", raw)
-    along = F.col(columns[metrics.index(upward)]) if upward in metrics else F.lit(0.0)
-    ends = scored.agg(F.min("raw").alias("lo"), F.max("raw").alias("hi"), F.sum(F.col("raw") * along).alias("along")).first()
-    start, end = (ends.hi, ends.lo) if ends.along < 0 else (ends.lo, ends.hi)
-    score = (F.col("raw") - start) / (end - start) * 100 if start != end else F.lit(0.0)
-    return scored.select("entity_id", "metrics", score.alias("score"))
+    rows = levels if metrics is None else levels.where(F.col("metric_id").isin(metrics))
+    entities = levels.groupBy("entity_id").agg(F.count(F.lit(1)).alias("metrics")).orderBy("entity_id").collect()
+    place = {r.entity_id: i for i, r in enumerate(entities)}
+    a, b = (rows.select("metric_id", F.col("entity_id").alias(x), F.col("level").alias(f"_{x}")) for x in "ab")
+    products = a.join(b, "metric_id").where("a <= b").groupBy("a", "b").agg(F.sum(F.col("_a") * F.col("_b")).alias("product"))
+    gram = np.zeros((len(entities), len(entities)))
+    for r in products.collect():
+        gram[place[r.a], place[r.b]] = gram[place[r.b], place[r.a]] = r.product
+    score = np.zeros(len(entities))
+    if len(entities) > 1:  # a component needs two rows
+        sizes, components = np.linalg.eigh(gram)
+        raw = components[:, -1] * np.sqrt(max(sizes[-1], 0.0))
+        along = sum(raw[place[r.entity_id]] * r.level for r in rows.where(F.col("metric_id") == upward).collect())
+        raw = -raw if along < 0 else raw
+        if raw.max() > raw.min():
+            score = (raw - raw.min()) / (raw.max() - raw.min()) * 100
+    found = [(r.entity_id, r.metrics, float(x)) for r, x in zip(entities, score, strict=True)]
+    return levels.sparkSession.createDataFrame(found, "entity_id string, metrics bigint, score double")

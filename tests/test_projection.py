@@ -57,3 +57,14 @@ def test_development_score_of_one_entity_and_of_none(spark):
     one = comparison.development_index(spark.createDataFrame([("M", "A", 0.0)], levels), ["M"]).collect()
     assert [(r.entity_id, r.metrics, r.score) for r in one] == [("A", 1, 0.0)]
     assert comparison.development_index(spark.createDataFrame([], levels), ["M"]).count() == 0
+
+
+def test_development_score_over_thousands_of_metrics(spark):
+    table = np.random.default_rng(5).normal(size=(6, 3000))
+    table -= table.mean(0)
+    levels = spark.createDataFrame([("NY.GDP.MKTP.CD" if not m else f"M{m}", f"E{e}", float(table[e, m])) for e in range(6) for m in range(3000)], "metric_id string, entity_id string, level double")
+    found = comparison.development_index(levels).orderBy("entity_id").collect()
+    raw = table @ np.linalg.svd(table, full_matrices=False)[2][0]
+    raw *= np.sign(raw @ table[:, 0])
+    assert [r.score for r in found] == pytest.approx((raw - raw.min()) / (raw.max() - raw.min()) * 100, abs=1e-6)
+    assert {r.metrics for r in found} == {3000}
