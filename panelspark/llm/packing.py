@@ -25,6 +25,9 @@ BUCKETS, DIMENSIONS, BITS = 1024, 4, 10
 #: Range of the projected values that is divided into 2**BITS steps.
 REACH = 4.0
 
+#: Documents whose ids a task holds at once.
+DOCUMENTS = 1000
+
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -114,7 +117,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value)
         width = max(encode.size - 1, end_id).bit_length()
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, len(b), DOCUMENTS)):
             ids = [np.append(x, np.uint32(end_id)) for x in encode.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(curve_keys(ids)), pa.array([len(x) for x in ids], pa.int64()), pa.array([width] * len(ids), pa.int32()), pa.array([pack(x, width) for x in ids], pa.binary())],
@@ -122,6 +125,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
             )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # all texts are encoded, and the worker may still hold the tables for it
         first = TaskContext.get().partitionId() << 40
         rows, size = [], 0
 

@@ -50,7 +50,7 @@ class Encoder:
     ``most_words``. Other tokenizers encode every text in full.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 1 << 20):
+    def __init__(self, vocabulary: str, most_words: int = 1 << 18):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.most_words = most_words
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)

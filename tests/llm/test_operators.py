@@ -149,6 +149,13 @@ def test_letters_that_stand_alone_become_words():
     assert {spaced: " ".join(restorer.restore(spaced)) for spaced in cases} == cases
 
 
+def test_encoder_keeps_few_words(vocabulary):
+    encoder = Encoder(vocabulary)
+    encoder.encode([" ".join(map(str, range(300_000)))])
+    assert np.array_equal(encoder.encode(["299999 one"])[0], encoder._whole(["299999 one"])[0])
+    assert len(encoder._words) == 2
+
+
 def test_toxicity_of_spaced_words(spark):
     rng = random.Random(9)
     # Invented insults stand for real ones.
