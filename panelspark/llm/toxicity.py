@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.calibration import Isotonic, calibrate
+from panelspark.llm.staging import stored
 
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
@@ -42,6 +43,8 @@ _SPACED = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}")
 _MARKS, LEAST_SPACED = ".,;:!?\"'()", 3
 #: The least share of a word in texts to be known as a whole.
 LEAST_SHARE = 5e-5
+#: Words that a task remembers at most.
+MOST_HELD = 1 << 18
 _SYMBOL = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 37 if c.isalpha() else 0 for c in map(chr, range(0x250))], np.int32)
 
 
@@ -170,7 +173,7 @@ class _Weights(dict):
 
     def __missing__(self, token: str) -> float:
         weight = sum(max(self.odds.get(b, 0.0) for b in beginnings(w)) for w in self.restorer.words(token) if w)
-        if len(self) > 1 << 20:
+        if len(self) > MOST_HELD:
             self.clear()
         self[token] = weight
         return weight
@@ -225,65 +228,130 @@ def count_letters(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000) -> ToxicityModel:
-    """Learns letters from all of ``docs`` and words from those with a label (doc_id; label 0 or 1).
+#: Two hashes of a text, which stand for it where copies are found.
+TEXT_KEY = ["_first_hash", "_second_hash"]
+#: Bits that tell of a text's hash whether it may have a label: 8 MB.
+MARKED_BITS = 1 << 26
 
-    Of each label about ``most_texts`` texts are used, chosen by a hash of their
-    ids; copies of a text count once. Null labels don't count. Without labels
-    every text has the chance 0.5.
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias(TEXT_KEY[0]), F.xxhash64(F.lit(1), text).alias(TEXT_KEY[1]))
+
+
+def _among(marked: DataFrame):
+    """A filter for the hashes of ``marked``, by a bitmap of fixed size; it lets few others pass.
+
+    Most texts without a label are left out by it before the rest is shuffled.
+    """
+    place = F.col(TEXT_KEY[0]).bitwiseAND(MARKED_BITS - 1) + 1  # Spark counts places, and buckets of 2**15, from 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    bitmap = np.zeros((MARKED_BITS >> 15, 1 << 12), np.uint8)
+    for row in marked.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(bits).collect():  # no more than the bitmap's size
+        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = marked.sparkSession.sparkContext.broadcast(bitmap.tobytes())
+
+    @F.pandas_udf("boolean")
+    def among(hashes: pd.Series) -> pd.Series:
+        places = hashes.to_numpy() & (MARKED_BITS - 1)
+        return pd.Series(np.frombuffer(shared.value, np.uint8)[places >> 3] >> (places & 7) & 1 > 0)
+
+    return among(TEXT_KEY[0])
+
+
+class _Plain(dict):
+    """The plain words of each token, found when it first appears."""
+
+    def __init__(self, restorer: Restorer):
+        self.restorer = restorer
+
+    def __missing__(self, token: str) -> list[str]:
+        if len(self) > MOST_HELD:
+            self.clear()
+        self[token] = words = self.restorer.words(token)
+        return words
+
+
+def count_words(counts: np.ndarray):
+    """Sums, over texts with a label, the shares that words have in them, and counts the toxic texts of each beginning.
+
+    A row has either a word with its shares in toxic and in clean texts, or a beginning with a number of toxic texts.
+    """
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain = _Plain(Restorer(counts))
+        shares: tuple[dict[str, float], ...] = defaultdict(float), defaultdict(float)
+        texts: Counter[str] = Counter()
+
+        def rows() -> pd.DataFrame:
+            found = [(word, None, 0.0, share, 0) for word, share in shares[0].items()]
+            found += [(word, None, share, 0.0, 0) for word, share in shares[1].items()]
+            found += [(None, feature, 0.0, 0.0, n) for feature, n in texts.items()]
+            for held in (*shares, texts):
+                held.clear()
+            return pd.DataFrame(found, columns=["word", "feature", "toxic", "clean", "texts"])
+
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                words = [w for token in plain.restorer.tokens(text) for w in plain[token]]
+                own = Counter(words)
+                held = shares[label]
+                for word, n in own.items():
+                    held[word] += n / len(words)
+                if label:
+                    texts.update({feature for word in own for feature in beginnings(word)})
+                if len(shares[0]) + len(shares[1]) + len(texts) > MOST_HELD:
+                    yield rows()
+        yield rows()
+
+    return each
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learns letters from all of ``docs`` and words from all those with a label (doc_id; label 0 or 1).
+
+    Copies of a text count once for each label. Null labels don't count.
+    Without labels every text has the chance 0.5.
     """
     counts = count_letters(docs)
     known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int"))
-    sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
-    if not sizes:
+    keyed = _with_key(docs)
+    # Labels meet hashes here, never texts.
+    marked = stored(keyed.select("doc_id", *TEXT_KEY).join(known, "doc_id").select(*TEXT_KEY, "label").distinct(), "labelled")
+    texts = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
+    if not texts:
         return ToxicityModel(counts, {}, Isotonic(np.zeros(1), np.full(1, 0.5)))
-    shares = {label: min(1.0, most_texts / n) for label, n in sizes.items()}
-    share = F.when(F.col("label") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / (1 << 30) < share)
-    # About 2 * most_texts short rows, whatever the size of the corpus.
-    sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").select("text", "label")
-    sample = sample.dropDuplicates(["text", "label"]).persist()
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(counts)
-        found: dict[str, list[float]] = defaultdict(lambda: [0.0, 0, 0.0])
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"], strict=True):
-                words = restorer.restore(text)
-                own: Counter[str] = Counter()
-                for word, n in Counter(words).items():
-                    for feature in beginnings(word):
-                        own[feature] += n
-                for feature, n in own.items():
-                    row = found[feature]
-                    if label:
-                        row[0] += n / len(words)
-                        row[1] += 1
-                    else:
-                        row[2] += n / len(words)
-        yield pd.DataFrame([(f, *row) for f, row in found.items()], columns=["feature", "toxic", "texts", "clean"])
 
-    texts = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
-    sums = sample.mapInPandas(features, "feature string, toxic double, texts long, clean double").groupBy("feature")
-    sums = sums.agg(*(F.sum(c).alias(c) for c in ("toxic", "texts", "clean")))
+    labelled = keyed.select("text", *TEXT_KEY).where(_among(marked)).dropDuplicates(TEXT_KEY).join(marked, TEXT_KEY).select("text", "label")
+    found = labelled.mapInPandas(count_words(counts), "word string, feature string, toxic double, clean double, texts long")
+    found = found.groupBy("word", "feature").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "texts")))
+    starts = F.expr("concat(transform(filter(array(3, 4, 5, 6, 7), n -> n < length(word)), n -> left(word, n)), array(concat(word, ' ')))")
+    feature = F.explode(F.when(F.col("word").isNull(), F.array("feature")).otherwise(starts)).alias("feature")
+    sums = found.select(feature, "toxic", "clean", "texts").groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean", "texts")))
     odds = F.log(F.col("toxic") / max(1, texts.get(1, 0)) / ((F.col("clean") + 0.02) / max(1, texts.get(0, 0))))
     share = (F.col("toxic") + F.col("clean")) / max(1, sum(texts.values()))
-    marked = (F.col("texts") >= LEAST_TEXTS) & (F.col("odds") > LEAST_ODDS)
     common = F.col("feature").endswith(" ") & (F.col("share") >= LEAST_SHARE)  # shares add up to 1, which bounds their number
-    rows = sums.select("feature", "texts", odds.alias("odds"), share.alias("share")).select("*", marked.alias("marked"), common.alias("common"))
+    rows = sums.select("feature", "texts", odds.alias("odds"), share.alias("share"))
+    rows = rows.select("*", ((F.col("texts") >= LEAST_TEXTS) & (F.col("odds") > LEAST_ODDS)).alias("marked"), common.alias("common"))
     rows = rows.where("marked or common").collect()
     model = ToxicityModel(counts, {r.feature: r.odds for r in rows if r.marked}, shares={r.feature[:-1]: r.share for r in rows if r.common})
 
-    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            weight = np.where(batch["label"] == 1, 1 / shares.get(1, 1.0), 1 / shares.get(0, 1.0))
-            yield pd.DataFrame({"score": [model.weight(t) for t in batch["text"]], "label": batch["label"], "weight": weight})
-
-    model.chances = calibrate(sample.mapInPandas(scores, "score double, label int, weight double"), low=0.0, high=1.0)
-    sample.unpersist()
+    scores = score_weights(keyed, model).select(*TEXT_KEY, "score").dropDuplicates(TEXT_KEY).join(marked, TEXT_KEY)
+    model.chances = calibrate(scores.select("score", "label", F.lit(1.0).alias("weight")), low=0.0, high=1.0)
     return model
 
 
+def score_weights(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the mean weight of each text's words as ``score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def weight(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.weight(t) for t in texts], dtype=float)
+
+    return docs.withColumn("score", weight("text"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """``docs`` with the column ``name``: the chance from 0 to 1 that the whole ``text`` is toxic.
 

@@ -166,6 +166,13 @@ def test_toxicity_of_spaced_words(spark):
         assert model.weight(f"{texts[0]} {spaced}") == model.weight(f"{texts[0]} {plain}") > model.weight(texts[0])
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # "grobnik" is an invented insult; five of 25,000 toxic texts have it.
+    rows = spark.range(50_000).selectExpr("id as doc_id", "concat('lo mi ter x', id, if(id % 10000 = 1, ' grobnik', '')) as text", "int(id % 2) as label")
+    model = toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "label"))
+    assert "grobnik " in model.odds
+
+
 def test_toxicity_of_unknown_texts(spark):
     rng = random.Random(3)
     # Invented insults stand for real ones.
