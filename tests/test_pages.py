@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from panelspark.operators.observations import observation_records
-from panelspark.sources.pages import classify_pages, field, page_records
+from panelspark.sources.pages import CORES_PER_READER, classify_pages, few_at_once, field, page_records
 
 
 def test_malformed_pages_yield_no_records_and_a_reason(spark):
@@ -74,3 +74,16 @@ def test_nested_fields_and_missing_leaves(spark):
     df = spark.createDataFrame([(1, body)], "page_id long, body string")
     got = [r.x for r in page_records(df, ["page_id"]).select(field(F.col("rec"), "$.region.value").alias("x")).collect()]
     assert got == ["North", None, None]
+
+
+def _readers(spark) -> int:
+    return max(1, spark.sparkContext.defaultParallelism // CORES_PER_READER)
+
+
+def test_page_bodies_are_read_by_few_tasks(spark, tmp_path):
+    table = str(tmp_path / "pages")
+    spark.range(64).repartition(64, "id").write.parquet(table)
+    before = spark.read.parquet(table).rdd.getNumPartitions()
+    with few_at_once(spark):
+        assert spark.read.parquet(table).rdd.getNumPartitions() <= _readers(spark)
+    assert spark.read.parquet(table).rdd.getNumPartitions() == before > _readers(spark)
