@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.observations import observation_records
 from panelspark.sources.pages import CORES_PER_READER, classify_pages, few_at_once, field, page_records
+from panelspark.streaming.panels import read_landing, run_to_end
 
 
 def test_malformed_pages_yield_no_records_and_a_reason(spark):
@@ -87,3 +88,14 @@ def test_page_bodies_are_read_by_few_tasks(spark, tmp_path):
     with few_at_once(spark):
         assert spark.read.parquet(table).rdd.getNumPartitions() <= _readers(spark)
     assert spark.read.parquet(table).rdd.getNumPartitions() == before > _readers(spark)
+
+
+def test_streamed_page_bodies_are_read_by_few_tasks(spark, tmp_path):
+    table, readers = str(tmp_path / "pages"), []
+    spark.range(64).repartition(64, "id").write.parquet(table)
+    run_to_end(read_landing(spark, table), str(tmp_path / "checkpoint"), lambda batch, _: readers.append(_scanned_in(batch)))
+    assert len(readers) == 1 and readers[0] <= _readers(spark)
+
+
+def _scanned_in(batch) -> int:
+    return batch.select(F.spark_partition_id()).distinct().count()
