@@ -117,8 +117,9 @@ class Restorer:
 
     def words(self, token: str) -> list[str]:
         """The plain words of a run of characters without white space, in lower case."""
-        if token.isalpha() and not _REPEATED.search(token):
-            return [token]
+        bare = token.strip(_MARKS)
+        if bare.isalpha() and not _REPEATED.search(bare):
+            return [bare]
         if spaced := _SPACED.fullmatch(token.strip(".,;:!?")):
             return [self.decode(re.sub(r"[.\-_*]", "", spaced[0]))]
         found, last = [], 0
@@ -170,9 +171,11 @@ class _Weights(dict):
 
     def __init__(self, restorer: Restorer, odds: dict[str, float]):
         self.restorer, self.odds = restorer, odds
+        self.starts = {beginning[:3] for beginning in odds}  # most words start otherwise and weigh nothing
 
     def __missing__(self, token: str) -> float:
-        weight = sum(max(self.odds.get(b, 0.0) for b in beginnings(w)) for w in self.restorer.words(token) if w)
+        words = [w for w in self.restorer.words(token) if w and (w + " ")[:3] in self.starts]
+        weight = sum(max(self.odds.get(b, 0.0) for b in beginnings(w)) for w in words)
         if len(self) > MOST_HELD:
             self.clear()
         self[token] = weight
@@ -336,7 +339,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = rows.where("marked or common").collect()
     model = ToxicityModel(counts, {r.feature: r.odds for r in rows if r.marked}, shares={r.feature[:-1]: r.share for r in rows if r.common})
 
-    scores = score_weights(keyed, model).select(*TEXT_KEY, "score").dropDuplicates(TEXT_KEY).join(marked, TEXT_KEY)
+    scores = score_weights(keyed.where(_among(marked)), model).select(*TEXT_KEY, "score").dropDuplicates(TEXT_KEY).join(marked, TEXT_KEY)
     model.chances = calibrate(scores.select("score", "label", F.lit(1.0).alias("weight")), low=0.0, high=1.0)
     return model
 

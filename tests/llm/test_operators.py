@@ -173,6 +173,20 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert "grobnik " in model.odds
 
 
+def test_only_words_that_start_like_a_marked_one_are_weighed():
+    looked_up = []
+
+    class Odds(dict):
+        def get(self, key, default=None):
+            looked_up.append(key)
+            return super().get(key, default)
+
+    restorer = toxicity.Restorer(toxicity._triples(["a grobnik in plain words"]).astype(float))
+    weights = toxicity._Weights(restorer, Odds({"grob": 2.0, "ox ": 3.0}))
+    assert [weights[t] for t in ("plain", "(words).", "ox!", "oxen", "grobnik,", "gr", "")] == [0, 0, 3.0, 0, 2.0, 0, 0]
+    assert {key[:3] for key in looked_up} == {"ox ", "gro"}
+
+
 def test_toxicity_of_unknown_texts(spark):
     rng = random.Random(3)
     # Invented insults stand for real ones.
